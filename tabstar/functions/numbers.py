@@ -28,10 +28,22 @@ def parse_decimal(c) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(_DEC))
 
 
-def parse_count(c) -> Column:
-    """Whole count as bigint: markers, blanks, commas, fractions and other texts are null; 0 stays 0."""
-    d = parse_decimal(c)
-    return F.when(d == F.floor(d), d.try_cast("bigint"))
+def parse_count(c, markers=("z", "-")) -> Column:
+    """Whole count as bigint: markers, blanks, commas, fractions and other texts are null; 0 stays 0.
+
+    Most cells are plain integers or bare markers, so those take a cheap path
+    (an integer cast, whose successes the full rule would accept with the same
+    value, and an exact marker test); only the rest go through the trimming
+    regex and the decimal reading.
+    """
+    raw = _col(c)
+    fast = raw.try_cast("bigint")
+    d = parse_decimal(raw)
+    return (
+        F.when(fast.isNotNull(), fast)
+        .when(raw.isin(*markers), F.lit(None).cast("bigint"))
+        .when(d == F.floor(d), d.try_cast("bigint"))
+    )
 
 
 def count_status(c, markers=("z", "-")) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tabstar.operators.storage import fresh_dir, publish_table, read_published
 from tabstar.plans import calendar as cal
 from tabstar.plans import checks, exports, fact_store, indicator, locations, names, revisions
+from tabstar.plans import facts
 from tabstar.plans.facts import FACT_KEYS
 from tabstar.plans.refresh import fact_path, refresh_fact
 from tabstar.plans.warehouse import Warehouse
@@ -194,16 +195,18 @@ def load_measures_model(spark: SparkSession, folder: str) -> DataFrame:
 def build_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The model fact, written partitioned by year and read back.
 
-    Dropped observations are counted by reason and logged; conflicting
-    duplicate keys fail the job.
+    Conflicting duplicate keys fail the job. Dropped observations are counted
+    by measure and reason from metrics observed during the write, and logged.
     """
     wh = _wh(spark, folder)
     target = fresh_dir(spark, "fact")
-    fact_store.write_fact(wh.fact, target)
-    report = checks.dropped_rows_report(wh.observations, wh.data_rows, wh.origin_columns, wh.time,
-                                        wh.municipalities, wh.countries_by_origin)
-    for r in report.collect():
-        log.info("fact observations %s %s: %s", r["measure"], r["reason"], r["observations"])
+    measures = [m for _, _, m in wh.profile.measures]
+    fact, inputs, outputs = facts.observed_fact(wh.keyed_cells, measures)
+    fact_store.write_fact(fact, target)
+    expected = {r["measure"]: r["expected"]
+                for r in checks.expected_cells(wh.data_rows, wh.keyed_columns).collect()}
+    for m, reason, n in checks.drop_counts_from_metrics(inputs.get, outputs.get, expected, measures):
+        log.info("fact observations %s %s: %d", m, reason, n)
     return fact_store.read_fact(spark, target)
 
 
@@ -309,8 +312,7 @@ def quarantine_bad_values(spark: SparkSession, folder: str) -> DataFrame:
 def dropped_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     """Observations the model fact drops, by measure and reason, with the kept count."""
     wh = _wh(spark, folder)
-    return checks.dropped_rows_report(wh.observations, wh.data_rows, wh.origin_columns, wh.time,
-                                      wh.municipalities, wh.countries_by_origin)
+    return checks.dropped_rows_report(wh.keyed_cells, wh.data_rows, wh.keyed_columns)
 
 
 def duplicate_observations(spark: SparkSession, folder: str) -> DataFrame:

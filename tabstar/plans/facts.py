@@ -18,9 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabstar.functions.classify import measure_of_path
 from tabstar.functions.numbers import parse_count
 from tabstar.functions.periods import MONTH_CODE, period_month, period_year, period_key
 from tabstar.operators.joins import lookup_key, merge_null_safe, bounded_broadcast
+from tabstar.plans.staging import value_cells
 from tabstar.profile import DEFAULT_PROFILE, TourismProfile
 
 FACT_KEYS = ["time_id", "country_id", "municipality_id"]
@@ -39,37 +41,69 @@ def with_time_id(obs: DataFrame) -> DataFrame:
     )
 
 
-def model_keyed(obs: DataFrame, time_dim: DataFrame, municipalities: DataFrame,
-                countries_by_origin: DataFrame) -> DataFrame:
-    """Attach model keys and drop rows missing any: a month of the time dimension, municipality, country."""
-    keyed = with_time_id(obs)
+def keyed_rows(rows: DataFrame, time_dim: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Data rows with their model keys: ``time_id`` (null unless a month of the time dimension) and municipality.
+
+    Keys are looked up once per sheet row, not once per cell.
+    """
+    r = with_time_id(rows)
     # The time dimension holds at most twelve rows per year: a bounded broadcast.
-    keyed = keyed.join(F.broadcast(time_dim.select("time_id")), "time_id", "left_semi")
-    keyed = lookup_key(keyed, municipalities, [(F.col("location"), "obcina")], ["municipality_id"], how="inner")
-    return lookup_key(keyed, countries_by_origin, ["origin"], ["country_id"], how="inner")
+    months = time_dim.select("time_id", F.lit(True).alias("_known_month"))
+    r = r.join(F.broadcast(months), "time_id", "left")
+    r = lookup_key(r, municipalities, [(F.col("location"), "obcina")], ["municipality_id"], how="left")
+    return r.select(
+        "file_path", "row_no", F.when(F.col("_known_month"), F.col("time_id")).alias("time_id"),
+        F.col("_known_month").isNotNull().alias("known_month"), "municipality_id",
+    )
+
+
+def keyed_columns(origins: DataFrame, countries_by_origin: DataFrame,
+                  profile: TourismProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Origin columns with the measure of their workbook and the model country of their header."""
+    c = origins.withColumn("measure", measure_of_path("file_path", profile))
+    # One row per Slovenian name of the code list: bounded by the list.
+    c = c.join(F.broadcast(countries_by_origin.select("origin", "country_id")), "origin", "left")
+    return c.select("file_path", "col_no", "measure", "country_id")
+
+
+def keyed_cells(cells: DataFrame, rows_k: DataFrame, cols_k: DataFrame,
+                profile: TourismProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Every origin cell of every data row with its model keys, value and the reason it cannot load (or null).
+
+    Reasons, first that applies: ``missing_value``, ``bad_period``, ``unknown_location``, ``unknown_origin``.
+    """
+    vals = value_cells(cells, profile)
+    v = vals.join(bounded_broadcast(cols_k.where(F.col("measure").isNotNull())), ["file_path", "col_no"])
+    v = v.join(rows_k, ["file_path", "row_no"])
+    value = parse_count("cell_text", profile.missing_markers)
+    v = v.withColumn("value", value)
+    reason = (
+        F.when(F.col("value").isNull(), F.lit("missing_value"))
+        .when(~F.col("known_month"), F.lit("bad_period"))
+        .when(F.col("municipality_id").isNull(), F.lit("unknown_location"))
+        .when(F.col("country_id").isNull(), F.lit("unknown_origin"))
+    )
+    return v.select("measure", "file_path", "time_id", "municipality_id", "country_id", "value",
+                    reason.alias("reason"))
+
+
+def _conflict_checked(lo, hi, what):
+    msg = F.concat(F.lit(f"conflicting {what} values for key "), F.col("time_id").cast("string"), F.lit("/"),
+                   F.col("country_id").cast("string"), F.lit("/"), F.col("municipality_id").cast("string"))
+    return F.when(lo != hi, F.raise_error(msg)).otherwise(lo)
 
 
-def load_measures_model(obs: DataFrame, time_dim: DataFrame, municipalities: DataFrame,
-                        countries_by_origin: DataFrame) -> DataFrame:
+def load_measures_model(keyed: DataFrame) -> DataFrame:
     """Keyed long rows per measure; identical repeats count once, conflicting values fail the job."""
-    keyed = model_keyed(with_values(obs.where(F.col("measure").isNotNull())), time_dim, municipalities,
-                        countries_by_origin)
-    grouped = keyed.groupBy("measure", "time_id", "municipality_id", "country_id").agg(
+    grouped = keyed.where(F.col("reason").isNull()).groupBy("measure", *FACT_KEYS).agg(
         F.min("value").alias("_lo"), F.max("value").alias("_hi")
     )
-    value = F.when(
-        F.col("_lo") != F.col("_hi"),
-        F.raise_error(F.concat(F.lit("conflicting values for one observation key: "),
-                               F.col("measure"), F.lit(" "), F.col("time_id").cast("string"), F.lit(" "),
-                               F.col("municipality_id").cast("string"), F.lit(" "),
-                               F.col("country_id").cast("string"))),
-    ).otherwise(F.col("_lo"))
     return grouped.select(
         "measure",
         F.col("time_id").cast("bigint").alias("time_id"),
         F.col("municipality_id").cast("bigint").alias("municipality_id"),
         F.col("country_id").cast("bigint").alias("country_id"),
-        value.cast("bigint").alias("value"),
+        _conflict_checked(F.col("_lo"), F.col("_hi"), "measure").cast("bigint").alias("value"),
     )
 
 
@@ -79,30 +113,47 @@ def pivot_measures(long: DataFrame, measures=("arrivals", "overnights")) -> Data
     return long.groupBy(*FACT_KEYS).agg(*aggs)
 
 
-def build_fact(obs: DataFrame, time_dim: DataFrame, municipalities: DataFrame, countries_by_origin: DataFrame,
-               measures=("arrivals", "overnights")) -> DataFrame:
+def build_fact(keyed: DataFrame, measures=("arrivals", "overnights")) -> DataFrame:
     """Model fact: one row per (time_id, country_id, municipality_id) with arrivals and overnights.
 
-    Built in one aggregation straight from the keyed observations: per key and
-    measure the minimum and maximum value must agree (identical copies collapse,
-    conflicts raise), so the load and the merge share one shuffle.
+    One aggregation straight from the keyed cells: per key and measure the
+    minimum and maximum value must agree (identical copies collapse, conflicts
+    raise), so loading and merging the measures share one shuffle, and partial
+    aggregation combines copies before it.
     """
-    keyed = model_keyed(with_values(obs.where(F.col("measure").isNotNull())), time_dim, municipalities,
-                        countries_by_origin)
     aggs = []
     for m in measures:
         v = F.when(F.col("measure") == m, F.col("value"))
         aggs += [F.min(v).alias(f"_{m}_lo"), F.max(v).alias(f"_{m}_hi")]
-    grouped = keyed.groupBy(*FACT_KEYS).agg(*aggs)
+    grouped = keyed.where(F.col("reason").isNull()).groupBy(*FACT_KEYS).agg(*aggs)
     cols = [F.col(k).cast("bigint").alias(k) for k in FACT_KEYS]
     for m in measures:
-        lo, hi = F.col(f"_{m}_lo"), F.col(f"_{m}_hi")
-        msg = F.concat(F.lit(f"conflicting {m} values for fact key "), F.col("time_id").cast("string"), F.lit("/"),
-                       F.col("country_id").cast("string"), F.lit("/"), F.col("municipality_id").cast("string"))
-        cols.append(F.when(lo != hi, F.raise_error(msg)).otherwise(lo).cast("bigint").alias(m))
+        cols.append(_conflict_checked(F.col(f"_{m}_lo"), F.col(f"_{m}_hi"), m).cast("bigint").alias(m))
     return grouped.select(*cols)
 
 
+def observed_fact(keyed: DataFrame, measures=("arrivals", "overnights")):
+    """The fact plus two observations filled while it is computed, for the dropped-rows report.
+
+    Returns ``(fact, inputs, outputs)``: ``inputs`` counts the keyed cells per
+    measure by drop reason (and the candidates that load), ``outputs`` counts
+    the non-null measure values of the fact. No extra pass over the data.
+    """
+    from pyspark.sql import Observation
+
+    inputs, outputs = Observation("fact_inputs"), Observation("fact_outputs")
+    exprs = []
+    for m in measures:
+        is_m = F.col("measure") == m
+        exprs.append(F.count(F.when(is_m, 1)).alias(f"{m}__present"))
+        exprs.append(F.count(F.when(is_m & F.col("reason").isNull(), 1)).alias(f"{m}__candidates"))
+        for r in ("missing_value", "bad_period", "unknown_location", "unknown_origin"):
+            exprs.append(F.count(F.when(is_m & (F.col("reason") == r), 1)).alias(f"{m}__{r}"))
+    fact = build_fact(keyed.observe(inputs, *exprs), measures)
+    fact = fact.observe(outputs, *[F.count(F.col(m)).alias(m) for m in measures])
+    return fact, inputs, outputs
+
+
 def load_measures_staging(obs: DataFrame, calendar: DataFrame, locations: DataFrame, origin_dim: DataFrame,
                           profile: TourismProfile = DEFAULT_PROFILE) -> DataFrame:
     """One row per value cell with nullable staging keys; national rows and copies are kept."""

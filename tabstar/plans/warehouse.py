@@ -122,13 +122,25 @@ class Warehouse:
         return origins.country_lookup(self.countries, self.codes)
 
     # -- facts ----------------------------------------------------------------------
+    @cached_property
+    def keyed_rows(self) -> DataFrame:
+        return facts.keyed_rows(self.data_rows, self.time, self.municipalities)
+
+    @cached_property
+    def keyed_columns(self) -> DataFrame:
+        return facts.keyed_columns(self.origin_columns, self.countries_by_origin, self.profile)
+
+    @cached_property
+    def keyed_cells(self) -> DataFrame:
+        return facts.keyed_cells(self.cells, self.keyed_rows, self.keyed_columns, self.profile)
+
     @cached_property
     def measures_model(self) -> DataFrame:
-        return facts.load_measures_model(self.observations, self.time, self.municipalities, self.countries_by_origin)
+        return facts.load_measures_model(self.keyed_cells)
 
     @cached_property
     def fact(self) -> DataFrame:
-        return facts.build_fact(self.observations, self.time, self.municipalities, self.countries_by_origin)
+        return facts.build_fact(self.keyed_cells)
 
     @cached_property
     def measures_staging(self) -> DataFrame:
