@@ -28,6 +28,9 @@ from tabstar.profile import DEFAULT_PROFILE, TourismProfile
 FACT_KEYS = ["time_id", "country_id", "municipality_id"]
 STAGING_KEYS = ["dim_cas_sk", "dim_lokacija_sk", "dim_drzava_sk"]
 
+# Largest number of keyed sheet rows sent to every task instead of shuffling the value cells.
+ROW_LABELS_BROADCAST_ROWS = 1_000_000
+
 
 def with_values(obs: DataFrame) -> DataFrame:
     """Observations whose cell reads as a whole number, with ``value`` bigint."""
@@ -74,7 +77,8 @@ def keyed_cells(cells: DataFrame, rows_k: DataFrame, cols_k: DataFrame,
     """
     vals = value_cells(cells, profile)
     v = vals.join(bounded_broadcast(cols_k.where(F.col("measure").isNotNull())), ["file_path", "col_no"])
-    v = v.join(rows_k, ["file_path", "row_no"])
+    # One row per sheet row: broadcast while that stays small, else a shuffle join on (file, row).
+    v = v.join(bounded_broadcast(rows_k, ROW_LABELS_BROADCAST_ROWS), ["file_path", "row_no"])
     value = parse_count("cell_text", profile.missing_markers)
     v = v.withColumn("value", value)
     reason = (

@@ -31,6 +31,20 @@ def data_sheet(cells: DataFrame, profile: TourismProfile = DEFAULT_PROFILE) -> D
     return cells.where(F.col("sheet_index") == profile.data_sheet_index)
 
 
+def label_cells(cells: DataFrame, profile: TourismProfile = DEFAULT_PROFILE) -> DataFrame:
+    """The data-sheet cells every label and dimension comes from: the header row, and columns A and B of data rows.
+
+    A small share of all cells (two columns of 50 or more, plus one row per
+    sheet); reading them once and reusing them keeps the dimension builders
+    off the full cell table. Same columns as the cell table.
+    """
+    p = profile
+    return data_sheet(cells, p).where(
+        (F.col("row_no") == p.header_row)
+        | ((F.col("row_no") >= p.first_data_row) & F.col("col_no").isin(p.period_col, p.location_col))
+    )
+
+
 def filled_label_cells(cells: DataFrame, profile: TourismProfile = DEFAULT_PROFILE) -> DataFrame:
     """Column A and B cells of data rows with the period filled down.
 

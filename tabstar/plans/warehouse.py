@@ -3,8 +3,9 @@
 ``Warehouse`` wires the operators together once per set of inputs. Each
 property is a DataFrame built on first use and shared by everything that
 needs it, so a job asking for the fact reuses the same dimension plans the
-dimension jobs produce. Nothing runs until an action; small dimensions are
-persisted when they are checked for broadcasting.
+dimension jobs produce. The header and label cells (a small share of the cell
+table) are read once and checkpointed, so the dimensions never rescan the full
+table; small dimensions are persisted when they are checked for broadcasting.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabstar.operators.storage import materialize
 from tabstar.plans import calendar as cal
 from tabstar.plans import facts, indicator, locations, origins, staging
 from tabstar.profile import DEFAULT_PROFILE, TourismProfile
@@ -46,13 +48,18 @@ class Warehouse:
         return self.inputs.country_codes
 
     # -- staging of the cross-tabs --------------------------------------------
+    @cached_property
+    def label_cells(self) -> DataFrame:
+        """Header and label cells, read from the cell table once and checkpointed for every dimension."""
+        return materialize(staging.label_cells(self.cells, self.profile), "label_cells")
+
     @cached_property
     def data_rows(self) -> DataFrame:
-        return staging.data_rows(self.cells, self.profile)
+        return staging.data_rows(self.label_cells, self.profile)
 
     @cached_property
     def origin_columns(self) -> DataFrame:
-        return staging.origin_columns(self.cells, self.profile)
+        return staging.origin_columns(self.label_cells, self.profile)
 
     @cached_property
     def observations(self) -> DataFrame:
@@ -61,7 +68,7 @@ class Warehouse:
     # -- calendar -------------------------------------------------------------
     @cached_property
     def period_codes(self) -> DataFrame:
-        return cal.period_codes(self.cells, self.profile)
+        return cal.period_codes(self.label_cells, self.profile)
 
     @cached_property
     def indicator_years(self) -> DataFrame:
@@ -82,7 +89,7 @@ class Warehouse:
     # -- locations --------------------------------------------------------------
     @cached_property
     def location_labels(self) -> DataFrame:
-        return locations.location_labels(self.cells, self.profile)
+        return locations.location_labels(self.label_cells, self.profile)
 
     @cached_property
     def locations(self) -> DataFrame:
