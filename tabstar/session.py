@@ -11,6 +11,12 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # Cell tables compress to a couple of bytes per row (dictionary-encoded paths
+    # and sheet names), so a default 128 MB split expands to tens of millions of
+    # rows per task. Smaller splits and a lower per-file open cost keep scan
+    # tasks short and let a small table still spread over every core.
+    "spark.sql.files.maxPartitionBytes": "64m",
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 
