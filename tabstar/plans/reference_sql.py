@@ -152,6 +152,55 @@ CTE = {
         max(CASE WHEN measure = 'arrivals' THEN value END) AS arrivals,
         max(CASE WHEN measure = 'overnights' THEN value END) AS overnights
       FROM model GROUP BY time_id, country_id, municipality_id""",
+    "hdrnames": f"""SELECT DISTINCT {trim(f"regexp_replace({trim('cell_text')}, '^[0-9]+([.][0-9]+)?{WS}+', '')")} AS name
+      FROM cells1 WHERE row_no = 3 AND col_no >= 6 AND {trim('cell_text')} <> ''""",
+    "indnames": "SELECT DISTINCT cell_text AS name FROM ind WHERE row_no >= 11 AND col_no = 1",
+    "srcnames": "SELECT name FROM hdrnames UNION SELECT name FROM indnames",
+    "canon": f"""SELECT n.name, coalesce(tr.name_en, {trim('n.name')}) AS translated,
+        coalesce(c.name_en, tr.name_en, {trim('n.name')}) AS canonical
+      FROM srcnames n LEFT JOIN tr ON tr.name_sl = {trim('n.name')}
+      LEFT JOIN cat c ON c.k = {key(f"coalesce(tr.name_en, {trim('n.name')})")}""",
+    "cal": f"""SELECT CAST(row_number() OVER (ORDER BY leto, mesec NULLS FIRST) AS INT) AS dim_cas_sk,
+        CAST(leto * 100 + coalesce(mesec, 0) AS INT) AS cas_id,
+        CASE WHEN mesec IS NULL THEN CAST(leto AS VARCHAR) ELSE CAST(leto AS VARCHAR) || 'M' || lpad(CAST(mesec AS VARCHAR), 2, '0') END
+          AS oznaka_casa,
+        CAST(leto AS INT) AS leto, CAST(mesec AS INT) AS mesec,
+        ['Januar', 'Februar', 'Marec', 'April', 'Maj', 'Junij', 'Julij', 'Avgust', 'September', 'Oktober', 'November',
+         'December'][mesec] AS naziv_meseca,
+        CAST((mesec - 1) // 3 + 1 AS INT) AS kvartal,
+        CASE WHEN mesec IS NULL THEN NULL WHEN mesec IN (12, 1, 2) THEN 'Zima' WHEN mesec IN (3, 4, 5) THEN 'Pomlad'
+             WHEN mesec IN (6, 7, 8) THEN 'Poletje' ELSE 'Jesen' END AS sezona,
+        CASE WHEN mesec IS NULL THEN 'LETO' ELSE 'MESEC' END AS granularnost
+      FROM (SELECT leto, mesec FROM tdim
+            UNION ALL SELECT DISTINCT y, NULL FROM (SELECT CAST(substr(code, 1, 4) AS INT) AS y FROM mcodes
+                                                   UNION SELECT year FROM yrs))""",
+    "rev": f"""SELECT DISTINCT revision_id, batch_no, received_at,
+        CASE lower({trim('measure')}) WHEN 'prihodi' THEN 'arrivals' WHEN 'prenocitve' THEN 'overnights' END AS m,
+        period, {trim('location')} AS loc,
+        {trim(f"regexp_replace({trim('origin')}, '^[0-9]+[.][0-9]+{WS}+', '')")} AS org,
+        {trim('value_text')} AS vt FROM revision_feed""",
+    "revk": f"""SELECT r.*, CASE WHEN regexp_full_match(r.period, '{MONTH}') THEN {month_key('r.period')} END AS time_id,
+        mu.municipality_id, cl.country_id,
+        CASE WHEN r.m IS NULL THEN 'bad_measure'
+             WHEN NOT regexp_full_match(r.period, '{MONTH}') OR {month_key('r.period')} NOT IN (SELECT time_id FROM tdim)
+               THEN 'bad_period'
+             WHEN mu.municipality_id IS NULL THEN 'unknown_location'
+             WHEN cl.country_id IS NULL THEN 'unknown_origin'
+             WHEN r.vt IS NULL OR (r.vt NOT IN ('z', '-') AND {whole('r.vt')} IS NULL) THEN 'bad_value' END AS reason,
+        CASE WHEN r.vt NOT IN ('z', '-') THEN {whole('r.vt')} END AS value
+      FROM rev r LEFT JOIN muni mu ON mu.obcina = r.loc LEFT JOIN clook cl ON cl.origin = r.org""",
+    "revwin": """SELECT time_id, country_id, municipality_id,
+        bool_or(m = 'arrivals') AS has_a, max(CASE WHEN m = 'arrivals' THEN value END) AS a,
+        bool_or(m = 'overnights') AS has_o, max(CASE WHEN m = 'overnights' THEN value END) AS o
+      FROM (SELECT *, row_number() OVER (PARTITION BY time_id, country_id, municipality_id, m
+                                         ORDER BY received_at DESC, revision_id DESC) AS rk
+            FROM revk WHERE reason IS NULL) WHERE rk = 1
+      GROUP BY time_id, country_id, municipality_id""",
+    "kobs": f"""SELECT o.measure, o.file_path, {whole('o.cell_text')} AS value, mu.municipality_id, cl.country_id,
+        CASE WHEN regexp_full_match(o.period, '{MONTH}') AND {month_key('o.period')} IN (SELECT time_id FROM tdim)
+          THEN {month_key('o.period')} END AS time_id
+      FROM obs o LEFT JOIN muni mu ON mu.obcina = o.location LEFT JOIN clook cl ON cl.origin = o.origin
+      WHERE o.measure IS NOT NULL""",
 }
 
 
@@ -272,4 +321,86 @@ QUERIES: dict[str, str] = {
                  GROUP BY measure, time_id, country_id) s
         ON s.measure = n.measure AND s.country_id = c.country_id
        AND regexp_full_match(n.period, '{MONTH}') AND s.time_id = {month_key('n.period')}""",
+    "build_calendar": with_ctes("cal") + "SELECT * FROM cal",
+    "business_ids": with_ctes("odim", "ldim") + """SELECT kind, sk,
+        kind || '_' || lpad(CAST(sk AS VARCHAR), CAST(greatest(w, length(CAST(sk AS VARCHAR))) AS INT), '0') AS code
+      FROM (SELECT 'DRZ' AS kind, dim_drzava_sk AS sk, 4 AS w FROM odim
+            UNION ALL SELECT 'LOK', dim_lokacija_sk, 5 FROM ldim)""",
+    "normalize_name_keys": with_ctes("srcnames") + f"""SELECT name, {trim('name')} AS trimmed, {fold('name')} AS folded,
+        {key('name')} AS match_key
+      FROM (SELECT name FROM srcnames UNION SELECT name_en FROM country_codes
+            UNION SELECT al FROM country_codes, unnest(aliases) AS t(al))""",
+    "canonical_country_names": with_ctes("canon") + """SELECT name, translated, canonical,
+        canonical IN (SELECT name_en FROM country_codes) AS matched FROM canon""",
+    "classify_aggregates": with_ctes("canon") + f"""SELECT name, canonical, {aggregate(key('canonical'))} AS is_aggregate
+      FROM canon""",
+    "classify_continents": with_ctes("canon") + f"""SELECT canonical, {continent(key('canonical'))} AS continent,
+        CASE WHEN {continent(key('canonical'))} = 'Evropa' THEN 'Evropa' ELSE 'Izven Evrope' END AS europe_label
+      FROM (SELECT DISTINCT canonical FROM canon)""",
+    "country_attributes": with_ctes("canon") + f"""SELECT d.canonical,
+        CASE WHEN NOT {aggregate(key('d.canonical'))} THEN cc.iso2 END AS iso2,
+        CASE WHEN NOT {aggregate(key('d.canonical'))} THEN cc.iso3 END AS iso3,
+        CASE WHEN cc.eu_member THEN 'DA' WHEN {aggregate(key('d.canonical'))} THEN 'NEZNANO' ELSE 'NE' END AS eu_clanica
+      FROM (SELECT DISTINCT canonical FROM canon) d LEFT JOIN country_codes cc ON cc.name_en = d.canonical""",
+    "cross_tab_totals_check": with_ctes("cells1", "drows", "ocols") + f"""SELECT file_path, row_no,
+        CASE WHEN total <> domestic + "foreign" THEN 'total' WHEN known > "foreign" THEN 'over'
+             WHEN hidden = 0 AND known <> "foreign" THEN 'foreign' END AS problem,
+        total, "foreign", known AS origins_known
+      FROM (SELECT v.file_path, v.row_no,
+              max(CASE WHEN {trim('h.cell_text')} = '0 Država - SKUPAJ' THEN {whole('v.cell_text')} END) AS total,
+              max(CASE WHEN {trim('h.cell_text')} = '1 DOMAČI' THEN {whole('v.cell_text')} END) AS domestic,
+              max(CASE WHEN {trim('h.cell_text')} = '2 TUJI' THEN {whole('v.cell_text')} END) AS "foreign",
+              coalesce(sum(CASE WHEN o.col_no IS NOT NULL THEN {whole('v.cell_text')} END), 0) AS known,
+              count(CASE WHEN o.col_no IS NOT NULL AND {trim('v.cell_text')} = 'z' THEN 1 END) AS hidden
+            FROM cells1 v
+            JOIN drows r ON r.file_path = v.file_path AND r.row_no = v.row_no
+            LEFT JOIN cells1 h ON h.file_path = v.file_path AND h.col_no = v.col_no AND h.row_no = 3
+            LEFT JOIN ocols o ON o.file_path = v.file_path AND o.col_no = v.col_no
+            WHERE v.row_no >= 5 AND v.col_no >= 3
+            GROUP BY v.file_path, v.row_no)
+      WHERE total <> domestic + "foreign" OR known > "foreign" OR (hidden = 0 AND known <> "foreign")""",
+    "quarantine_revisions": with_ctes("revk") + "SELECT revision_id, batch_no, reason FROM revk WHERE reason IS NOT NULL",
+    "upsert_revisions": with_ctes("fact", "revwin") + """SELECT
+        coalesce(f.time_id, w.time_id) AS time_id, coalesce(f.country_id, w.country_id) AS country_id,
+        coalesce(f.municipality_id, w.municipality_id) AS municipality_id,
+        CASE WHEN w.has_a THEN w.a ELSE f.arrivals END AS arrivals,
+        CASE WHEN w.has_o THEN w.o ELSE f.overnights END AS overnights
+      FROM fact f FULL JOIN revwin w ON f.time_id = w.time_id AND f.country_id = w.country_id
+        AND f.municipality_id = w.municipality_id""",
+    "dropped_rows_report": with_ctes("kobs", "drows", "ocols") + """SELECT measure, reason, CAST(sum(n) AS BIGINT) AS observations
+      FROM (
+        SELECT measure, CASE WHEN value IS NULL THEN 'missing_value' WHEN time_id IS NULL THEN 'bad_period'
+                             WHEN municipality_id IS NULL THEN 'unknown_location'
+                             WHEN country_id IS NULL THEN 'unknown_origin' END AS reason, count(*) AS n
+        FROM kobs GROUP BY ALL HAVING reason IS NOT NULL
+        UNION ALL
+        SELECT measure, 'kept', count(DISTINCT (time_id, municipality_id, country_id)) FROM kobs
+        WHERE value IS NOT NULL AND time_id IS NOT NULL AND municipality_id IS NOT NULL AND country_id IS NOT NULL
+        GROUP BY measure
+        UNION ALL
+        SELECT measure, 'duplicate', count(*) - count(DISTINCT (time_id, municipality_id, country_id)) FROM kobs
+        WHERE value IS NOT NULL AND time_id IS NOT NULL AND municipality_id IS NOT NULL AND country_id IS NOT NULL
+        GROUP BY measure
+        UNION ALL
+        SELECT g.measure, 'missing_value', g.n - coalesce(p.n, 0) FROM (
+            SELECT c.measure, sum(r.n * c.n) AS n
+            FROM (SELECT file_path, count(*) AS n FROM drows GROUP BY file_path) r
+            JOIN (SELECT file_path, CASE WHEN starts_with(file_path, 'prihodi/') THEN 'arrivals'
+                                         WHEN starts_with(file_path, 'prenocitve/') THEN 'overnights' END AS measure,
+                         count(*) AS n FROM ocols GROUP BY file_path) c USING (file_path)
+            WHERE c.measure IS NOT NULL GROUP BY c.measure) g
+        LEFT JOIN (SELECT measure, count(*) AS n FROM kobs GROUP BY measure) p USING (measure))
+      GROUP BY measure, reason HAVING sum(n) > 0""",
+    "load_indicator": with_ctes("ivals", "cal", "odim") + """SELECT v.row_no, v.year, v.label,
+        CAST(c.dim_cas_sk AS BIGINT) AS dim_cas_sk, CAST(o.dim_drzava_sk AS BIGINT) AS dim_drzava_sk,
+        CAST(NULL AS BIGINT) AS dim_lokacija_sk, v.pps
+      FROM ivals v LEFT JOIN cal c ON c.leto = v.year AND c.granularnost = 'LETO'
+      LEFT JOIN odim o ON o.canonical = v.label""",
+    "unmatched_origins": with_ctes("ocols", "clook", "canon") + f"""SELECT u.origin,
+        {aggregate(key('cn.canonical'))} AS is_aggregate, coalesce(n.cells, 0) AS cells
+      FROM (SELECT DISTINCT origin FROM ocols WHERE origin NOT IN (SELECT origin FROM clook)) u
+      LEFT JOIN canon cn ON cn.name = u.origin
+      LEFT JOIN (SELECT o.origin, count(*) AS cells FROM ocols o JOIN cells1 v
+                   ON v.file_path = o.file_path AND v.col_no = o.col_no AND v.row_no >= 5
+                 GROUP BY o.origin) n ON n.origin = u.origin""",
 }
