@@ -201,6 +201,18 @@ CTE = {
           THEN {month_key('o.period')} END AS time_id
       FROM obs o LEFT JOIN muni mu ON mu.obcina = o.location LEFT JOIN clook cl ON cl.origin = o.origin
       WHERE o.measure IS NOT NULL""",
+    "lind": """SELECT v.row_no, v.year, v.label,
+        CAST(c.dim_cas_sk AS BIGINT) AS dim_cas_sk, CAST(o.dim_drzava_sk AS BIGINT) AS dim_drzava_sk,
+        CAST(NULL AS BIGINT) AS dim_lokacija_sk, v.pps
+      FROM ivals v LEFT JOIN cal c ON c.leto = v.year AND c.granularnost = 'LETO'
+      LEFT JOIN odim o ON o.canonical = v.label""",
+    "stg": f"""SELECT o.measure, o.file_path, o.row_no, o.col_no, CAST(c.dim_cas_sk AS BIGINT) AS dim_cas_sk,
+        CAST(l.dim_lokacija_sk AS BIGINT) AS dim_lokacija_sk, CAST(d.dim_drzava_sk AS BIGINT) AS dim_drzava_sk,
+        {whole('o.cell_text')} AS value
+      FROM obs o LEFT JOIN cal c ON c.oznaka_casa = o.period AND c.granularnost = 'MESEC'
+      LEFT JOIN ldim l ON l.lokacija_naziv = o.location
+      LEFT JOIN odim d ON d.name_sl = o.origin
+      WHERE o.measure IS NOT NULL AND {whole('o.cell_text')} IS NOT NULL""",
 }
 
 
@@ -391,11 +403,20 @@ QUERIES: dict[str, str] = {
             WHERE c.measure IS NOT NULL GROUP BY c.measure) g
         LEFT JOIN (SELECT measure, count(*) AS n FROM kobs GROUP BY measure) p USING (measure))
       GROUP BY measure, reason HAVING sum(n) > 0""",
-    "load_indicator": with_ctes("ivals", "cal", "odim") + """SELECT v.row_no, v.year, v.label,
-        CAST(c.dim_cas_sk AS BIGINT) AS dim_cas_sk, CAST(o.dim_drzava_sk AS BIGINT) AS dim_drzava_sk,
-        CAST(NULL AS BIGINT) AS dim_lokacija_sk, v.pps
-      FROM ivals v LEFT JOIN cal c ON c.leto = v.year AND c.granularnost = 'LETO'
-      LEFT JOIN odim o ON o.canonical = v.label""",
+    "load_indicator": with_ctes("lind") + "SELECT * FROM lind",
+    "load_measures_staging": with_ctes("stg") + "SELECT * FROM stg",
+    "build_mixed_fact": with_ctes("stg", "lind") + """SELECT
+        coalesce(b.dim_cas_sk, p.dim_cas_sk) AS dim_cas_sk, coalesce(b.dim_lokacija_sk, p.dim_lokacija_sk) AS dim_lokacija_sk,
+        coalesce(b.dim_drzava_sk, p.dim_drzava_sk) AS dim_drzava_sk, b.prihodi, b.prenocitve, p.pps
+      FROM (SELECT coalesce(a.dim_cas_sk, o.dim_cas_sk) AS dim_cas_sk,
+                   coalesce(a.dim_lokacija_sk, o.dim_lokacija_sk) AS dim_lokacija_sk,
+                   coalesce(a.dim_drzava_sk, o.dim_drzava_sk) AS dim_drzava_sk, a.value AS prihodi, o.value AS prenocitve
+            FROM (SELECT * FROM stg WHERE measure = 'arrivals') a
+            FULL JOIN (SELECT * FROM stg WHERE measure = 'overnights') o
+              ON a.dim_cas_sk IS NOT DISTINCT FROM o.dim_cas_sk AND a.dim_lokacija_sk IS NOT DISTINCT FROM o.dim_lokacija_sk
+             AND a.dim_drzava_sk IS NOT DISTINCT FROM o.dim_drzava_sk) b
+      FULL JOIN lind p ON b.dim_cas_sk IS NOT DISTINCT FROM p.dim_cas_sk
+        AND b.dim_lokacija_sk IS NOT DISTINCT FROM p.dim_lokacija_sk AND b.dim_drzava_sk IS NOT DISTINCT FROM p.dim_drzava_sk""",
     "unmatched_origins": with_ctes("ocols", "clook", "canon") + f"""SELECT u.origin,
         {aggregate(key('cn.canonical'))} AS is_aggregate, coalesce(n.cells, 0) AS cells
       FROM (SELECT DISTINCT origin FROM ocols WHERE origin NOT IN (SELECT origin FROM clook)) u
