@@ -72,6 +72,12 @@ def measure(path: str) -> str:
             f"WHEN starts_with({path}, 'prenocitve/') THEN 'overnights' END)")
 
 
+def csv_field(x: str) -> str:
+    """A CSV field: quoted, with doubled quotes, only when it holds a comma, a quote or a line break."""
+    return (f"""(CASE WHEN {x} IS NULL THEN '' WHEN regexp_matches({x}, '[,"\r\n]') """
+            f"""THEN '"' || replace({x}, '"', '""') || '"' ELSE {x} END)""")
+
+
 # Common table expressions, in dependency order.
 CTE = {
     "cells1": "SELECT * FROM tourism_cells WHERE sheet_index = 1",
@@ -115,7 +121,7 @@ CTE = {
       FROM so LEFT JOIN tr ON tr.name_sl = so.origin
       LEFT JOIN cat c ON c.k = {key('coalesce(tr.name_en, so.origin)')}""",
     "ind": "SELECT * FROM indicator_cells WHERE sheet_name = 'Sheet 1'",
-    "yrs": """SELECT file_path, col_no, CAST(cell_text AS INT) AS year FROM ind
+    "yrs": """SELECT file_path, col_no, TRY_CAST(cell_text AS INT) AS year FROM ind
       WHERE row_no = 9 AND regexp_full_match(cell_text, '[0-9]{4}')""",
     "ilab": f"""SELECT file_path, row_no, {trim('cell_text')} AS label FROM ind
       WHERE row_no >= 11 AND col_no = 1 AND {trim('cell_text')} <> '' AND {trim('cell_text')} <> ':'""",
@@ -424,4 +430,43 @@ QUERIES: dict[str, str] = {
       LEFT JOIN (SELECT o.origin, count(*) AS cells FROM ocols o JOIN cells1 v
                    ON v.file_path = o.file_path AND v.col_no = o.col_no AND v.row_no >= 5
                  GROUP BY o.origin) n ON n.origin = u.origin""",
+    "indicator_wide": with_ctes("ind", "yrs") + f"""PIVOT (
+        SELECT l.row_no, l.label, 'pps_' || CAST(y.year AS VARCHAR) AS y, c.cell_text
+        FROM (SELECT file_path, row_no, {trim('cell_text')} AS label FROM ind
+              WHERE row_no >= 11 AND col_no = 1 AND {trim('cell_text')} <> '') l
+        JOIN yrs y ON y.file_path = l.file_path
+        LEFT JOIN ind c ON c.file_path = l.file_path AND c.row_no = l.row_no AND c.col_no = y.col_no
+      ) ON y USING max(cell_text) GROUP BY row_no, label""",
+    "append_measures_ordered": with_ctes("drows") + """SELECT CAST(row_number() OVER (
+          ORDER BY CASE source WHEN 'prenocitve' THEN 0 ELSE 1 END, file_path, row_no) AS BIGINT) AS seq,
+        source, file_path, row_no, period, location
+      FROM (SELECT CASE WHEN starts_with(file_path, 'prenocitve/') THEN 'prenocitve'
+                        WHEN starts_with(file_path, 'prihodi/') THEN 'prihodi' END AS source,
+                   file_path, row_no, period, location FROM drows)
+      WHERE source IS NOT NULL""",
+    "export_countries_csv": with_ctes("cdim") + f"""SELECT CAST(1 AS BIGINT) AS line_no,
+        'country_id,drzava,regija_evrope,pps,gdp_per_capita' AS line
+      UNION ALL
+      SELECT CAST(row_number() OVER (ORDER BY country_id) + 1 AS BIGINT),
+        CAST(country_id AS VARCHAR) || ',' || {csv_field('drzava')} || ',' || {csv_field('regija_evrope')} || ','
+          || coalesce(printf('%.2f', pps), '') || ',' || coalesce(printf('%.2f', pps), '')
+      FROM cdim""",
+    "build_seasons": with_ctes("cal") + """SELECT CAST(row_number() OVER (ORDER BY r) AS INT) AS dim_sezona_sk,
+        'SEZ_' || lpad(CAST(row_number() OVER (ORDER BY r) AS VARCHAR), 2, '0') AS sezona_id, sezona, meseci
+      FROM (SELECT DISTINCT sezona,
+              CASE sezona WHEN 'Zima' THEN 1 WHEN 'Pomlad' THEN 2 WHEN 'Poletje' THEN 3 ELSE 4 END AS r,
+              CASE sezona WHEN 'Zima' THEN '12,1,2' WHEN 'Pomlad' THEN '3,4,5' WHEN 'Poletje' THEN '6,7,8'
+                          ELSE '9,10,11' END AS meseci
+            FROM cal WHERE sezona IS NOT NULL)""",
+    "validate_workbooks": with_ctes("cells1", "ab", "ocols") + f"""SELECT file_path, 'missing_header' AS problem,
+        3 AS row_no, CAST(NULL AS VARCHAR) AS detail
+      FROM (SELECT DISTINCT file_path FROM cells1) WHERE file_path NOT IN (SELECT file_path FROM ocols)
+      UNION ALL
+      SELECT file_path, CASE WHEN period_raw IS NULL THEN 'no_period' ELSE 'bad_period' END, row_no, NULL
+      FROM (SELECT file_path, row_no, max(CASE WHEN col_no = 2 THEN {trim('cell_text')} END) AS b,
+                   max(period_raw) AS period_raw FROM ab GROUP BY file_path, row_no)
+      WHERE b <> '' AND (period_raw IS NULL OR NOT regexp_full_match({trim('period_raw')}, '{MONTH}'))
+      UNION ALL
+      SELECT file_path, 'header_whitespace', 3, CAST(col_no AS VARCHAR) FROM cells1
+      WHERE row_no = 3 AND cell_text <> {trim('cell_text')}""",
 }
