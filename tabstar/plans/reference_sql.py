@@ -469,4 +469,25 @@ QUERIES: dict[str, str] = {
       UNION ALL
       SELECT file_path, 'header_whitespace', 3, CAST(col_no AS VARCHAR) FROM cells1
       WHERE row_no = 3 AND cell_text <> {trim('cell_text')}""",
+    "export_fact_csv": with_ctes("fact") + """SELECT CAST(1 AS BIGINT) AS line_no,
+        'time_id,country_id,municipality_id,prihodi,prenocitve' AS line
+      UNION ALL
+      SELECT CAST(row_number() OVER (ORDER BY time_id, country_id, municipality_id) + 1 AS BIGINT),
+        CAST(time_id AS VARCHAR) || ',' || CAST(country_id AS VARCHAR) || ',' || CAST(municipality_id AS VARCHAR) || ','
+          || coalesce(CAST(arrivals AS VARCHAR), '') || ',' || coalesce(CAST(overnights AS VARCHAR), '')
+      FROM fact""",
 }
+
+# Two incremental runs end where one full build does; the warehouse run reports the row
+# count of each table it builds.
+QUERIES["refresh_changed_workbooks"] = QUERIES["build_fact"]
+WAREHOUSE_TABLES = ("build_calendar", "build_origins", "build_locations", "build_seasons", "build_origin_regions",
+                    "build_time", "build_countries", "build_flat_locations", "build_regions",
+                    "build_municipalities", "build_fact", "build_mixed_fact")
+QUERIES["build_warehouse"] = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM ({QUERIES[t]})" for t in WAREHOUSE_TABLES
+)
+# Staging locations written as CSV and read back come back unchanged, in key order.
+QUERIES["reload_staging_csv"] = (
+    "SELECT CAST(dim_lokacija_sk AS BIGINT) AS file_order, * FROM (" + QUERIES["build_locations"] + ")"
+)
