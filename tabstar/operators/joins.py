@@ -19,8 +19,14 @@ BROADCAST_ROWS = 2_000_000
 
 
 def bounded_broadcast(small: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(small)`` when its row count is at most ``limit``; otherwise ``small`` unchanged."""
-    small = small.persist()
+    """``broadcast(small)`` when its row count is at most ``limit``; otherwise ``small`` unchanged.
+
+    The side is counted, not cached. Cached sides are never released while the
+    returned plan may still run, so in a long-lived session they pile up in
+    executor memory until task results are evicted before the driver reads
+    them. The sides passed here derive from checkpointed inputs and are
+    deterministic, so computing one again gives the same rows.
+    """
     n = small.count()
     return F.broadcast(small) if n <= limit else small
 
