@@ -11,11 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabstar.llm.packing import pack_documents
 from tabstar.llm.pii import mask_pii
+from tabstar.llm.quality import keep_quality
 from tabstar.llm.queries import tokenizer_file
 from tabstar.llm.simhash import drop_near_duplicates
 from tabstar.operators.storage import fresh_dir
 
 
+def worth_learning(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep documents that read like those labelled as good. Junk and toxic ones go."""
+    return keep_quality(docs, spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet"))
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     return drop_near_duplicates(docs)
@@ -32,6 +38,7 @@ def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 STAGES = [
+    ("quality", worth_learning),
     ("near duplicates", one_of_each),
     ("personal data", without_personal_data),
     ("packing", packed),

@@ -8,10 +8,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tabstar.llm.hamming import nearest_codes, sign_codes
+from tabstar.llm.hilbert import nearest_by_product
 from tabstar.llm.html import extract_text
 from tabstar.llm.packing import pack_documents
 from tabstar.llm.pii import pii_report
+from tabstar.llm.quality import score_documents
 from tabstar.llm.simhash import near_duplicate_report
 
 
@@ -19,6 +23,10 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+# Every twentieth vector asks for its nearest neighbours among all others.
+QUERY_STEP = 20
+
+
 def tokenizer_file(name: str) -> str:
     """Path of a public tokenizer's file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -42,3 +50,21 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Training sequences that hold every document's tokens."""
     return pack_documents(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance of every document against those labelled as good, and which ones are drawn."""
+    return score_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors of largest inner product to every twentieth vector, found approximately."""
+    found = nearest_by_product(_table(spark, folder, "embeddings"), F.col("vec_id") % QUERY_STEP == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def nearest_sign_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors whose components' signs differ least from every twentieth vector's, exactly."""
+    codes = sign_codes(_table(spark, folder, "embeddings"))
+    queries = codes.where(F.col("id") % QUERY_STEP == 0).withColumnRenamed("id", "query_id")
+    return nearest_codes(codes, queries).select("query_id", "rank", F.col("id").alias("vec_id"), F.col("far").alias("distance"))
