@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabstar.llm.bytepair import token_report
 from tabstar.llm.hamming import nearest_codes, sign_codes
 from tabstar.llm.hilbert import nearest_by_product
 from tabstar.llm.html import extract_text
@@ -68,3 +69,8 @@ def nearest_sign_codes(spark: SparkSession, folder: str) -> DataFrame:
     codes = sign_codes(_table(spark, folder, "embeddings"))
     queries = codes.where(F.col("id") % QUERY_STEP == 0).withColumnRenamed("id", "query_id")
     return nearest_codes(codes, queries).select("query_id", "rank", F.col("id").alias("vec_id"), F.col("far").alias("distance"))
+
+
+def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level tokens and of the text they decode to."""
+    return token_report(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
