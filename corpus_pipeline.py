@@ -13,6 +13,7 @@ from tabstar.llm.packing import pack_documents
 from tabstar.llm.pii import mask_pii
 from tabstar.llm.quality import keep_quality
 from tabstar.llm.queries import tokenizer_file
+from tabstar.llm.repeats import cut_repeats
 from tabstar.llm.simhash import drop_near_duplicates
 from tabstar.operators.storage import fresh_dir
 
@@ -27,6 +28,11 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return drop_near_duplicates(docs)
 
 
+def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Take passages out of the texts that still occur more than once."""
+    return cut_repeats(docs)
+
+
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Mask personal data in the texts."""
     return mask_pii(docs)
@@ -40,6 +46,7 @@ def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 STAGES = [
     ("quality", worth_learning),
     ("near duplicates", one_of_each),
+    ("repeated passages", without_repeats),
     ("personal data", without_personal_data),
     ("packing", packed),
 ]

@@ -17,6 +17,7 @@ from tabstar.llm.html import extract_text
 from tabstar.llm.packing import pack_documents
 from tabstar.llm.pii import pii_report
 from tabstar.llm.quality import score_documents
+from tabstar.llm.repeats import repeat_report
 from tabstar.llm.simhash import near_duplicate_report
 
 
@@ -74,3 +75,8 @@ def nearest_sign_codes(spark: SparkSession, folder: str) -> DataFrame:
 def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-level tokens and of the text they decode to."""
     return token_report(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that occur more than once."""
+    return repeat_report(_table(spark, folder, "documents"))
