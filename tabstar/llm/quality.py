@@ -27,7 +27,7 @@ from tabstar.operators.storage import materialize
 
 # Two tables of buckets, read by different bits of a hash. An n-gram counts by the weaker evidence of the
 # two, so one that shares a bucket with a telling n-gram isn't taken for it.
-TABLE_BITS = 19
+TABLE_BITS = 18
 BUCKETS = 2 << TABLE_BITS
 # Labelled documents that the target model learns from, by hash order; the raw model counts every document.
 LABELLED_DOCUMENTS = 200_000
@@ -70,19 +70,29 @@ def buckets(hashes: np.ndarray) -> np.ndarray:
 
 
 def count_features(texts: DataFrame) -> np.ndarray:
-    """Texts that hold each bucket, over the column ``text``. The result has a fixed size."""
+    """Texts that hold each bucket: all of them, those judged, and those judged ``good``.
+
+    ``texts`` has the columns ``text`` and ``good``, null where there is no label. The result, and what
+    each task sends on, has a fixed size.
+    """
 
     def run(batches):
-        counts = np.zeros(BUCKETS, np.int64)
+        counts = np.zeros((3, BUCKETS), np.int64)
         for batch in batches:
-            for text in batch.column("text"):
-                counts[buckets(features(text.as_py()))] += 1
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["bucket", "n"])
-
-    summed = texts.select("text").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(BUCKETS)
-    counts[summed["bucket"].to_numpy(np.int64)] = summed["n"]
+            for text, good in zip(batch.column("text"), batch.column("good").to_pylist()):
+                held = buckets(features(text.as_py()))
+                counts[0, held] += 1
+                if good is not None:
+                    counts[1, held] += 1
+                    counts[2, held] += good
+        seen = np.flatnonzero(counts[0])
+        yield pa.RecordBatch.from_arrays([pa.array(seen), *map(pa.array, counts[:, seen])], ["bucket", "everywhere", "judged", "good"])
+
+    sums = [F.sum(c).alias(c) for c in ("everywhere", "judged", "good")]
+    rows = texts.select("text", "good").mapInArrow(run, "bucket long, everywhere long, judged long, good long")
+    summed = rows.groupBy("bucket").agg(*sums).toArrow()
+    counts = np.zeros((3, BUCKETS))
+    counts[:, summed["bucket"].to_numpy()] = [summed[c].to_numpy() for c in ("everywhere", "judged", "good")]
     return counts
 
 
@@ -95,11 +105,12 @@ def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
     return np.where((expected >= LEAST_EXPECTED) & (np.abs(ratio) >= LEAST_EVIDENCE), ratio, 0.0)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUMENTS) -> DataFrame:
-    """``text`` of up to ``most`` labelled documents, and whether each is ``good``: of quality and not toxic."""
+def with_labels(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUMENTS) -> DataFrame:
+    """Every ``text``, with ``good`` (of quality and not toxic) for up to ``most`` labelled documents."""
     good = F.coalesce((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0), F.lit(False))
     judged = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min(good).alias("good"))
-    return docs.select("doc_id", "text").join(judged.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most), "doc_id")
+    chosen = judged.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left").select("text", "good")
 
 
 def weaker(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -152,9 +163,8 @@ def quality_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     Labelled documents as a whole must agree. Otherwise a word of a large group of copies, none of them
     labelled, would count against all documents that hold it.
     """
-    labelled = labelled_texts(docs, labels)
-    target = count_features(labelled.where("good"))
-    return weaker(log_ratios(target, count_features(docs)), log_ratios(target, count_features(labelled)))
+    everywhere, judged, good = count_features(with_labels(docs, labels))
+    return weaker(log_ratios(good, everywhere), log_ratios(good, judged))
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, k: int | None = None) -> DataFrame:
