@@ -14,9 +14,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabstar.operators.storage import fresh_dir, publish_table, read_published
+from tabstar.operators.storage import fresh_dir, publish_table, shared_root
 from tabstar.plans import calendar as cal
-from tabstar.plans import checks, exports, fact_store, indicator, locations, names, revisions
+from tabstar.plans import checks, exports, fact_store, indicator, locations, names, reports, revisions, withdrawals
 from tabstar.plans import facts
 from tabstar.plans.facts import FACT_KEYS
 from tabstar.plans.refresh import fact_path, refresh_fact
@@ -196,7 +196,8 @@ def build_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The model fact, written partitioned by year and read back.
 
     Conflicting duplicate keys fail the job. Dropped observations are counted
-    by measure and reason from metrics observed during the write, and logged.
+    by measure and reason from metrics observed during the write, into the table ``dropped`` next to
+    the fact.
     """
     wh = _wh(spark, folder)
     target = fresh_dir(spark, "fact")
@@ -205,8 +206,8 @@ def build_fact(spark: SparkSession, folder: str) -> DataFrame:
     fact_store.write_fact(fact, target)
     expected = {r["measure"]: r["expected"]
                 for r in checks.expected_cells(wh.data_rows, wh.keyed_columns).collect()}
-    for m, reason, n in checks.drop_counts_from_metrics(inputs.get, outputs.get, expected, measures):
-        log.info("fact observations %s %s: %d", m, reason, n)
+    counts = checks.drop_counts_from_metrics(inputs.get, outputs.get, expected, measures)
+    spark.createDataFrame(list(counts), "measure string, reason string, observations bigint").coalesce(1).write.parquet(f"{target}/dropped")
     return fact_store.read_fact(spark, target)
 
 
@@ -226,7 +227,7 @@ def build_mixed_fact(spark: SparkSession, folder: str) -> DataFrame:
     A missing or unreadable indicator source is reported and the fact is
     built with null indicator values.
     """
-    wh = _wh(spark, folder)
+    wh = Warehouse.from_folder(spark, folder, optional_indicator=True)
     if wh.inputs.indicator_problem:
         log.warning("indicator source skipped: %s", wh.inputs.indicator_problem)
     target = fresh_dir(spark, "mixed_fact")
@@ -235,27 +236,17 @@ def build_mixed_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Every dimension and both facts from one reading of the cells, published atomically; row counts.
+    """Every dimension and both facts, each published in one step over its earlier version; row counts.
 
-    The cell table is read once into the run's shared folder; dimensions are
-    published before facts, each as a new version behind a pointer that
-    switches only when the version is complete.
+    The tables stay in one place between runs, under the session's shared folder. Label cells and keyed
+    rows are read once for all of them, and dimensions are published before facts.
     """
-    raw = TourismInputs.from_folder(spark, folder)
-    stage = fresh_dir(spark, "cells")
-    raw.tourism_cells.write.parquet(stage)
-    inputs = TourismInputs(spark.read.parquet(stage), raw.indicator_cells, raw.country_codes,
-                           raw.source_files, raw.revision_feed, raw.indicator_problem)
-    wh = Warehouse(inputs, DEFAULT_PROFILE)
-    root = fresh_dir(spark, "warehouse")
+    root = f"{shared_root(spark)}/tabstar/warehouse"
     counts = []
-    for name, df in wh.tables().items():
+    for name, df in _wh(spark, folder).tables().items():
         part = ["year"] if name == "build_fact" else None
-        data = fact_store.with_year(df) if part else df
-        publish_table(data, root, name, part)
-        n = read_published(spark, root, name).count()
-        log.info("published %s: %d rows", name, n)
-        counts.append((name, n))
+        path = publish_table(fact_store.with_year(df) if part else df, root, name, part)
+        counts.append((name, spark.read.schema(df.schema).parquet(path).count()))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
@@ -403,3 +394,86 @@ def extend_dimension_keys(spark: SparkSession, folder: str, cutoff=None) -> Data
     existing = locations.build_municipalities(early_locs, locations.build_regions(early_locs))
     return locations.extend_municipalities(existing, wh.locations, wh.regions)
 
+
+
+def _checked_withdrawals(wh: Warehouse) -> DataFrame:
+    return withdrawals.validate_withdrawals(wh.inputs.revision_withdrawals, wh.time, wh.municipalities, wh.countries_by_origin)
+
+
+def apply_withdrawals(spark: SparkSession, folder: str) -> DataFrame:
+    """The model fact with corrections and withdrawals applied; invalid withdrawals go to a quarantine table."""
+    wh = _wh(spark, folder)
+    withdrawn = _checked_withdrawals(wh)
+    rejected = withdrawn.where("reason is not null").select("withdrawal_id", "reason")
+    rejected.write.parquet(fresh_dir(spark, "quarantine_withdrawals"))
+    return withdrawals.apply_withdrawals(wh.fact, _checked_revisions(wh), withdrawn)
+
+
+def count_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every published version of every count, with the time it held."""
+    wh = _wh(spark, folder)
+    return withdrawals.count_history(wh.measures_model, _checked_revisions(wh), _checked_withdrawals(wh))
+
+
+# -- reports ---------------------------------------------------------------------------------------
+
+
+def average_length_of_stay(spark: SparkSession, folder: str) -> DataFrame:
+    """Nights per arrival for every row of the model fact."""
+    return reports.average_length_of_stay(_wh(spark, folder).fact)
+
+
+def year_over_year_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's counts beside those of the same month a year earlier."""
+    return reports.year_over_year_change(_wh(spark, folder).fact)
+
+
+def destination_season_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals per year, season and destination type."""
+    wh = _wh(spark, folder)
+    return reports.destination_season_summary(wh.fact, wh.time, wh.municipalities, wh.regions)
+
+
+def origin_share_by_continent(spark: SparkSession, folder: str) -> DataFrame:
+    """Each continent's share of a municipality's foreign arrivals per year."""
+    wh = _wh(spark, folder)
+    return reports.origin_share_by_continent(wh.fact, wh.countries, wh.origins)
+
+
+def leading_markets(spark: SparkSession, folder: str) -> DataFrame:
+    """The five origin countries with most overnight stays per municipality and year."""
+    return reports.leading_markets(_wh(spark, folder).fact)
+
+
+def purchasing_power_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly totals per origin country beside its purchasing power."""
+    wh = _wh(spark, folder)
+    return reports.purchasing_power_panel(wh.fact, wh.countries, wh.indicator_cells, wh.codes)
+
+
+def build_summary_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals at every level of time, origin and destination."""
+    wh = _wh(spark, folder)
+    return reports.summary_cube(wh.fact, wh.time, wh.countries, wh.municipalities, wh.regions)
+
+
+def validate_indicator_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Layout problems of the yearly indicator sheet."""
+    return reports.validate_indicator_sheet(TourismInputs.from_folder(spark, folder).indicator_cells)
+
+
+def find_workbook_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Renamed copies of workbooks, found from the file listing."""
+    i = TourismInputs.from_folder(spark, folder)
+    return reports.find_workbook_copies(i.source_files, i.file_checksums)
+
+
+def check_continents(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries that count as European only because no rule names them."""
+    return reports.check_continents(classify_continents(spark, folder))
+
+
+def check_name_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """Names that are recognised only when accents and punctuation are ignored."""
+    codes = TourismInputs.from_folder(spark, folder).country_codes
+    return reports.check_name_matching(canonical_country_names(spark, folder), codes)

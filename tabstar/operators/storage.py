@@ -1,4 +1,4 @@
-"""Shared storage: lineage cuts, run folders and atomically published tables.
+"""Shared storage: lineage cuts, run folders and tables published in one step.
 
 All paths live under the folder the session names in ``spark.checkpoint.dir``
 (a shared file system on a cluster), never under a machine-local temporary
@@ -62,58 +62,44 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file through the Hadoop file system (used for pointers and markers)."""
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder; none if it doesn't exist."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
+    return [entry.getPath().getName() for entry in fs.listStatus(p)] if fs.exists(p) else []
 
 
-def read_text_file(spark: SparkSession, path: str) -> str | None:
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which either exists or doesn't."""
     fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
+    fs.create(p, True).close()
 
 
 def publish_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version of table ``name`` and switch readers to it in one step.
+    """Write ``df`` as the next version of table ``name`` and return its path.
 
-    Each write goes to a fresh version folder; only when it is complete does the
-    small ``_CURRENT`` pointer change, so readers see either the old or the new
-    table, never a half-written one. Earlier versions are left in place.
+    A version counts once Spark has put its ``_SUCCESS`` marker in place, in one step. Until then, and
+    after a stop on the way, readers see the version before. Earlier versions stay readable.
     """
     spark = df.sparkSession
-    version = f"v-{uuid.uuid4().hex[:12]}"
-    target = f"{root}/{name}/{version}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    write_text_file(spark, f"{root}/{name}/_CURRENT", version)
+    last = max((int(v[1:]) for v in folder_names(spark, f"{root}/{name}") if v[1:].isdigit()), default=0)
+    target = f"{root}/{name}/v{last + 1:08d}"
+    df.write.partitionBy(*(partition_by or [])).parquet(target)
     return target
 
 
 def current_table_path(spark: SparkSession, root: str, name: str) -> str | None:
-    version = read_text_file(spark, f"{root}/{name}/_CURRENT")
-    return f"{root}/{name}/{version.strip()}" if version else None
+    """Path of the last complete version."""
+    for version in sorted(folder_names(spark, f"{root}/{name}"), reverse=True):
+        if path_exists(spark, f"{root}/{name}/{version}/_SUCCESS"):
+            return f"{root}/{name}/{version}"
+    return None
 
 
-def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_published(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:
+    """The last complete version. With a schema, a table never published reads as empty."""
     path = current_table_path(spark, root, name)
     if path is None:
-        raise FileNotFoundError(f"no published version of {name} under {root}")
-    return spark.read.parquet(path)
+        if schema is None:
+            raise FileNotFoundError(f"no published version of {name} under {root}")
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)

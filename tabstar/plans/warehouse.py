@@ -5,7 +5,7 @@ property is a DataFrame built on first use and shared by everything that
 needs it, so a job asking for the fact reuses the same dimension plans the
 dimension jobs produce. The header and label cells (a small share of the cell
 table) are read once and checkpointed, so the dimensions never rescan the full
-table; small dimensions are persisted when they are checked for broadcasting.
+table.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ class Warehouse:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, profile: TourismProfile = DEFAULT_PROFILE,
-                    with_indicator: bool = True) -> "Warehouse":
-        return cls(TourismInputs.from_folder(spark, folder, with_indicator=with_indicator), profile)
+                    optional_indicator: bool = False) -> "Warehouse":
+        return cls(TourismInputs.from_folder(spark, folder, optional_indicator), profile)
 
     # -- inputs -------------------------------------------------------------
     @property
@@ -80,7 +80,7 @@ class Warehouse:
 
     @cached_property
     def time(self) -> DataFrame:
-        return cal.build_time(self.calendar, self.profile)
+        return materialize(cal.build_time(self.calendar, self.profile), "time")
 
     @cached_property
     def seasons(self) -> DataFrame:
@@ -105,7 +105,7 @@ class Warehouse:
 
     @cached_property
     def municipalities(self) -> DataFrame:
-        return locations.build_municipalities(self.locations, self.regions, self.profile)
+        return materialize(locations.build_municipalities(self.locations, self.regions, self.profile), "municipalities")
 
     # -- origins and countries ----------------------------------------------------
     @cached_property
@@ -122,7 +122,7 @@ class Warehouse:
 
     @cached_property
     def countries(self) -> DataFrame:
-        return origins.build_countries(self.origins, self.indicator_cells, self.codes, self.profile)
+        return materialize(origins.build_countries(self.origins, self.indicator_cells, self.codes, self.profile), "countries")
 
     @cached_property
     def countries_by_origin(self) -> DataFrame:
@@ -131,7 +131,7 @@ class Warehouse:
     # -- facts ----------------------------------------------------------------------
     @cached_property
     def keyed_rows(self) -> DataFrame:
-        return facts.keyed_rows(self.data_rows, self.time, self.municipalities)
+        return materialize(facts.keyed_rows(self.data_rows, self.time, self.municipalities), "keyed_rows")
 
     @cached_property
     def keyed_columns(self) -> DataFrame:

@@ -11,6 +11,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # Checkpoints go once no result refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Cell tables compress to a couple of bytes per row (dictionary-encoded paths
     # and sheet names), so a default 128 MB split expands to tens of millions of
     # rows per task. Smaller splits and a lower per-file open cost keep scan

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -50,13 +49,7 @@ REVISION_SCHEMA = T.StructType(
     ]
 )
 
-SCHEMAS = {
-    "tourism_cells": CELL_SCHEMA,
-    "indicator_cells": CELL_SCHEMA,
-    "country_codes": COUNTRY_CODE_SCHEMA,
-    "source_files": SOURCE_FILE_SCHEMA,
-    "revision_feed": REVISION_SCHEMA,
-}
+TABLES = ("tourism_cells", "indicator_cells", "country_codes", "source_files", "revision_feed", "revision_withdrawals", "file_checksums")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -67,39 +60,40 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def optional_table(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, str | None]:
-    """The table, or an empty one of the declared schema plus the reason when it cannot be read."""
+def optional_table(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> tuple[DataFrame, str | None]:
+    """The table, or an empty one of the given schema plus the reason when it cannot be read."""
     try:
         return read_table(spark, folder, name), None
-    except Exception as exc:
-        return spark.createDataFrame([], SCHEMAS[name]), f"{type(exc).__name__}: {str(exc).splitlines()[0][:200]}"
+    except AnalysisException as exc:
+        return spark.createDataFrame([], schema), f"{type(exc).__name__}: {exc}"
 
 
-@dataclass
 class TourismInputs:
-    """The raw inputs: cell tables of the workbooks, the code list, file listing and revision feed."""
-
-    tourism_cells: DataFrame
-    indicator_cells: DataFrame
-    country_codes: DataFrame
-    source_files: DataFrame | None = None
-    revision_feed: DataFrame | None = None
-    indicator_problem: str | None = None
+    """The raw inputs: cell tables of the workbooks, the code list, file listing and revision feed.
+
+    A table is read when a job first asks for it, and a missing one fails that job. ``replaced`` gives
+    tables to use in place of those in the folder.
+    """
+
+    def __init__(self, spark: SparkSession | None = None, folder: str = "", indicator_problem: str | None = None, **replaced: DataFrame | None):
+        self.spark = spark
+        self.folder = folder
+        self.indicator_problem = indicator_problem
+        self._tables = {name: df for name, df in replaced.items() if df is not None}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in TABLES:
+            raise AttributeError(name)
+        if name not in self._tables:
+            if self.spark is None:
+                raise ValueError(f"this job needs the table {name}")
+            self._tables[name] = read_table(self.spark, self.folder, name)
+        return self._tables[name]
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, with_indicator: bool = True) -> "TourismInputs":
-        """Read the inputs from ``folder``; a missing indicator table is tolerated and reported."""
-        if with_indicator:
-            indicator, problem = optional_table(spark, folder, "indicator_cells")
-        else:
-            indicator, problem = spark.createDataFrame([], CELL_SCHEMA), "indicator source not supplied"
-        source_files, _ = optional_table(spark, folder, "source_files")
-        revisions, _ = optional_table(spark, folder, "revision_feed")
-        return cls(
-            tourism_cells=read_table(spark, folder, "tourism_cells"),
-            indicator_cells=indicator,
-            country_codes=read_table(spark, folder, "country_codes"),
-            source_files=source_files,
-            revision_feed=revisions,
-            indicator_problem=problem,
-        )
+    def from_folder(cls, spark: SparkSession, folder: str, optional_indicator: bool = False) -> "TourismInputs":
+        """The inputs in ``folder``. Only with ``optional_indicator`` may the indicator table be missing."""
+        if not optional_indicator:
+            return cls(spark, folder)
+        indicator, problem = optional_table(spark, folder, "indicator_cells", CELL_SCHEMA)
+        return cls(spark, folder, problem, indicator_cells=indicator)

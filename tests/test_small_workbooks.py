@@ -9,7 +9,7 @@ from tabstar.sources.tables import TourismInputs
 
 def warehouse(spark, with_indicator=True):
     ind = indicator(spark, INDICATOR_ROWS if with_indicator else {})
-    return Warehouse(TourismInputs(cells(spark), ind, codes(spark)))
+    return Warehouse(TourismInputs(tourism_cells=cells(spark), indicator_cells=ind, country_codes=codes(spark)))
 
 
 def test_model_fact(spark):
