@@ -24,7 +24,8 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabstar.operators.storage import materialize
@@ -95,8 +96,25 @@ def _merged(spans) -> list[tuple[int, int]]:
     return out
 
 
-def _bytes(text) -> np.ndarray:
-    return np.frombuffer(text.as_buffer() or b"", np.uint8) if text.is_valid else np.zeros(0, np.uint8)
+def _bytes(text: str | None) -> np.ndarray:
+    return np.frombuffer((text or "").encode(), np.uint8)
+
+
+def _packed(texts: DataFrame) -> DataFrame:
+    """``texts(row, text, others)`` with the text compressed, since joins move it between machines."""
+
+    def run(batches):
+        squeeze = zstandard.ZstdCompressor().compress
+        for batch in batches:
+            packed = [None if t is None else squeeze(t.encode()) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(packed, pa.binary()), batch.column("others")], ["row", "packed", "others"])
+
+    return texts.mapInArrow(run, f"row long, packed binary, others {texts.schema['others'].dataType.simpleString()}")
+
+
+def _unpacked(column) -> list[bytes | None]:
+    stretch = zstandard.ZstdDecompressor().decompress
+    return [None if p is None else stretch(p) for p in column.to_pylist()]
 
 
 def _runs(texts: DataFrame, length: int) -> DataFrame:
@@ -104,7 +122,7 @@ def _runs(texts: DataFrame, length: int) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            found = [suffix_runs(_bytes(text), length)[:4] for text in batch.column("text")]
+            found = [suffix_runs(_bytes(text), length)[:4] for text in batch.column("text").to_pylist()]
             if found:
                 rows = np.repeat(batch.column("row").to_numpy(), [len(f[0]) for f in found])
                 yield pa.RecordBatch.from_arrays([pa.array(rows), *(pa.array(np.concatenate(c)) for c in zip(*found))], names)
@@ -119,8 +137,8 @@ def _suffixes(texts: DataFrame, length: int) -> DataFrame:
     def run(batches):
         for batch in batches:
             out = []
-            for row, text, runs in zip(batch.column("row").to_pylist(), batch.column("text"), batch.column("open").to_pylist()):
-                names = suffix_runs(_bytes(text), length)[4]
+            for row, text, runs in zip(batch.column("row").to_pylist(), _unpacked(batch.column("packed")), batch.column("open").to_pylist()):
+                names = suffix_runs(np.frombuffer(text or b"", np.uint8), length)[4]
                 out += [(row, r["bucket"], r["first"], names[r["first"] : r["first"] + r["count"]].tobytes()) for r in runs]
             columns = [pa.array([r[i] for r in out], pa.binary() if i == 3 else pa.int64()) for i in range(4)]
             yield pa.RecordBatch.from_arrays(columns, ["row", "bucket", "first", "names"])
@@ -162,62 +180,62 @@ def _ties(suffixes: DataFrame, length: int) -> DataFrame:
 
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``row`` and ``spans``: byte ranges of ``texts(row, text)`` covered by repeated strings."""
-    runs = _runs(texts, length)
-    kinds = runs.groupBy("bucket", "rank").agg(F.count("*").alias("copies"), F.min(F.struct("row", "first")).alias("speaker"))
-    kinds = materialize(kinds)
-    mixed = kinds.groupBy("bucket").agg(F.count("*").alias("kinds"), F.sum("copies").alias("runs")).where("runs > 1")
-    marked = runs.join(kinds.join(mixed, "bucket"), ["bucket", "rank"])
-    whole = marked.where("copies > 1").select("row", F.col("first").alias("start"), (F.col("first") + F.col("count") - 1 + length).alias("end"))
-    speaks = (F.col("speaker.row") == F.col("row")) & (F.col("speaker.first") == F.col("first"))
-    open_ = marked.where((F.col("kinds") > 1) & speaks).groupBy("row").agg(F.collect_set(F.struct("bucket", "first", "count")).alias("open"))
-    ties = _ties(_suffixes(texts.join(open_, "row"), length), length)
+    """``row`` and ``spans``: byte ranges of ``texts(row, text, others)`` covered by repeated strings."""
+    same_rank = Window.partitionBy("bucket", "rank")
+    bucket = Window.partitionBy("bucket")
+    first_of_rank = F.row_number().over(same_rank.orderBy("row", "first")) == 1
+    runs = _runs(texts.select("row", "text"), length).withColumns({"speaks": first_of_rank, "copied": F.count("*").over(same_rank) > 1})
+    runs = runs.withColumn("mixed", F.sum(F.col("speaks").cast("int")).over(bucket) > 1)
+    # Most buckets hold a single run and end here.
+    runs = materialize(runs.where("copied or (mixed and speaks)").drop("rank"))
+    whole = runs.where("copied").select("row", F.col("first").alias("start"), (F.col("first") + F.col("count") - 1 + length).alias("end"))
+    open_ = runs.where("mixed and speaks").groupBy("row").agg(F.collect_set(F.struct("bucket", "first", "count")).alias("open"))
+    ties = _ties(_suffixes(_packed(texts).join(open_, "row").select("row", "packed", "open"), length), length)
     return whole.union(ties).groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
-def _with_spans(docs: DataFrame, text: str, length: int) -> DataFrame:
-    """``docs`` with the repeated spans of ``text``. Rows equal in doc_id and text share them."""
-    keyed = docs.withColumn("row", F.xxhash64("doc_id", text))
-    spans = repeated_spans(keyed.select("row", F.col(text).alias("text")), length)
-    return keyed.join(spans, "row", "left")
-
+def _with_spans(docs: DataFrame, others: list[str], length: int) -> DataFrame:
+    """``packed`` text, ``spans`` to remove and the columns ``others`` as ``others.c0``, ``others.c1`` and so on.
 
-def _kept(text: bytes, spans: list[tuple[int, int]]) -> bytes:
-    ends = [0, *(end for _, end in spans)]
-    return b"".join(text[a:b] for a, b in zip(ends, [*(start for start, _ in spans), len(text)]))
+    Rows equal in doc_id and text share their spans.
+    """
+    kept = F.struct(F.lit(0).alias("none"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)])
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text", kept.alias("others"))
+    return _packed(texts).join(repeated_spans(texts, length), "row", "left").select("packed", "spans", "others")
 
 
 def _cuts(batch: pa.RecordBatch):
-    """Each text's bytes, merged spans and the bytes left."""
-    for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
-        data, merged = (text or "").encode(), _merged((s["start"], s["end"]) for s in spans or [])
-        yield data, merged, _kept(data, merged)
+    """Each text's bytes, merged spans and the bytes left; no bytes for a null text."""
+    for data, spans in zip(_unpacked(batch.column("packed")), batch.column("spans").to_pylist()):
+        merged = _merged((s["start"], s["end"]) for s in spans or [])
+        ends = [0, *(end for _, end in merged)]
+        left = data and b"".join(data[a:b] for a, b in zip(ends, [*(start for start, _ in merged), len(data)]))
+        yield data, merged, left
 
 
 def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``; characters cut in two go as well."""
-    others = [F.col(f"`{c}`").alias(f"given_{i}") for i, c in enumerate(docs.columns)]
-    rows = _with_spans(docs.select("doc_id", "text", F.struct(*others).alias("given")), "text", length).select("text", "spans", "given")
+    others = [c for c in docs.columns if c != "text"]
+    rows = _with_spans(docs, others, length)
 
     def run(batches):
         for batch in batches:
-            texts = [left.decode(errors="ignore") if spans else data.decode() for data, spans, left in _cuts(batch)]
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), batch.column("given")], ["text", "given"])
+            texts = [left if left is None else left.decode(errors="ignore") for _, _, left in _cuts(batch)]
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), batch.column("others")], ["text", "others"])
 
-    cut = rows.mapInArrow(run, f"text string, given {rows.schema['given'].dataType.simpleString()}")
-    whole = F.when(F.col("given")[f"given_{docs.columns.index('text')}"].isNotNull(), F.col("text"))
-    return cut.select(*[(whole if c == "text" else F.col("given")[f"given_{i}"]).alias(c) for i, c in enumerate(docs.columns)])
+    cut = rows.mapInArrow(run, f"text string, others {rows.schema['others'].dataType.simpleString()}")
+    return cut.select(*[F.col("text") if c == "text" else F.col(f"others.c{others.index(c)}").alias(c) for c in docs.columns])
 
 
 def repeat_report(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Per document: its bytes, how many were removed in how many runs, and a digest of the rest."""
-    rows = _with_spans(docs.select(F.col("doc_id").cast("long"), "text"), "text", length).select("doc_id", "text", "spans")
-    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    names = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
 
     def run(batches):
         for batch in batches:
-            found = [(len(data), len(data) - len(left), len(spans), hashlib.sha256(left).hexdigest()) for data, spans, left in _cuts(batch)]
+            found = [(len(data or b""), len(data or b"") - len(left or b""), len(spans), hashlib.sha256(left or b"").hexdigest()) for data, spans, left in _cuts(batch)]
             columns = [pa.array([f[i] for f in found], pa.string() if i == 3 else pa.int64()) for i in range(4)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names)
+            yield pa.RecordBatch.from_arrays([batch.column("others").field("c0"), *columns], ["doc_id", *names])
 
+    rows = _with_spans(docs.select(F.col("doc_id").cast("long"), "text"), ["doc_id"], length)
     return rows.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")

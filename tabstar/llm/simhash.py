@@ -91,7 +91,7 @@ def near_duplicate_groups(docs: DataFrame, max_distance: int = MAX_DISTANCE, wor
 def drop_near_duplicates(docs: DataFrame, max_distance: int = MAX_DISTANCE, words: int = SHINGLE_WORDS) -> DataFrame:
     """Keep the document with the smallest doc_id of each group. Rows without a doc_id stay."""
     groups = near_duplicate_groups(docs.where("doc_id is not null"), max_distance, words)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def near_duplicate_report(docs: DataFrame) -> DataFrame:
