@@ -6,7 +6,9 @@ Documents are then drawn without replacement in proportion to it: Gumbel noise i
 importance and the k largest sums are taken.
 
 N-grams that both models hold about equally likely say nothing about a document and count as zero,
-so a long text doesn't gain or lose by its length. By default k is the expected number of documents
+so a long text doesn't gain or lose by its length. So do those whose good and bad labelled texts
+could be split that way by chance: how many texts that takes follows from the labels, not from the
+size of the table. By default k is the expected number of documents
 that pass when each is accepted with its importance, at most 1.
 
 Defined results: null and empty texts have importance 1 and stay; rows with equal doc_id and text
@@ -16,6 +18,7 @@ text every document stays.
 
 from __future__ import annotations
 
+from math import erfc
 from zlib import crc32
 
 import numpy as np
@@ -31,11 +34,11 @@ TABLE_BITS = 18
 BUCKETS = 2 << TABLE_BITS
 # Labelled documents that the target model learns from, by hash order; the raw model counts every document.
 LABELLED_DOCUMENTS = 200_000
-# Texts added to both models' counts. An n-gram says nothing when the target model should hold it in
-# fewer texts than LEAST_EXPECTED, or when the log ratio stays under LEAST_EVIDENCE.
-PRIOR = 2.0
-LEAST_EXPECTED = 40.0
+# Texts added to both models' counts. An n-gram says nothing when the log ratio stays under LEAST_EVIDENCE.
+PRIOR = 0.5
 LEAST_EVIDENCE = 2.0
+# Expected share of chance finds among the n-grams taken to differ between good and bad texts.
+FALSE_FINDS = 0.01
 DRONE = 8
 NOISE_SEED = 7
 # Importance counts to this power. At 1 documents are drawn in proportion; higher, nearer to a cut.
@@ -72,15 +75,15 @@ def buckets(hashes: np.ndarray) -> np.ndarray:
 def count_features(texts: DataFrame) -> np.ndarray:
     """Texts that hold each bucket: all of them, those judged, and those judged ``good``.
 
-    ``texts`` has the columns ``text`` and ``good``, null where there is no label. The result, and what
+    One more column at the end counts the texts themselves. ``texts`` has the columns ``text`` and ``good``, null where there is no label. The result, and what
     each task sends on, has a fixed size.
     """
 
     def run(batches):
-        counts = np.zeros((3, BUCKETS), np.int64)
+        counts = np.zeros((3, BUCKETS + 1), np.int64)
         for batch in batches:
             for text, good in zip(batch.column("text"), batch.column("good").to_pylist()):
-                held = buckets(features(text.as_py()))
+                held = np.append(buckets(features(text.as_py())), BUCKETS)
                 counts[0, held] += 1
                 if good is not None:
                     counts[1, held] += 1
@@ -91,7 +94,7 @@ def count_features(texts: DataFrame) -> np.ndarray:
     sums = [F.sum(c).alias(c) for c in ("everywhere", "judged", "good")]
     rows = texts.select("text", "good").mapInArrow(run, "bucket long, everywhere long, judged long, good long")
     summed = rows.groupBy("bucket").agg(*sums).toArrow()
-    counts = np.zeros((3, BUCKETS))
+    counts = np.zeros((3, BUCKETS + 1))
     counts[:, summed["bucket"].to_numpy()] = [summed[c].to_numpy() for c in ("everywhere", "judged", "good")]
     return counts
 
@@ -102,7 +105,29 @@ def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
         return np.zeros(len(raw))
     expected = raw * (target.sum() / raw.sum())
     ratio = np.log((target + PRIOR) / (expected + PRIOR))
-    return np.where((expected >= LEAST_EXPECTED) & (np.abs(ratio) >= LEAST_EVIDENCE), ratio, 0.0)
+    return np.where(np.abs(ratio) >= LEAST_EVIDENCE, ratio, 0.0)
+
+
+def telling(good: np.ndarray, judged: np.ndarray, good_texts: float, judged_texts: float) -> np.ndarray:
+    """Which buckets good and bad texts hold unequally often, by more than chance.
+
+    A likelihood-ratio test of each bucket's two-by-two table. The level follows Benjamini and Hochberg, so
+    that testing many buckets doesn't add chance finds.
+    """
+    held = np.flatnonzero(judged)
+    if not 0 < good_texts < judged_texts:
+        return np.zeros(len(judged), bool)
+    statistic = np.zeros(len(held))
+    for found, texts in ((good[held], good_texts), (judged[held] - good[held], judged_texts - good_texts)):
+        share = judged[held] / judged_texts
+        for seen, expected in ((found, texts * share), (texts - found, texts * (1 - share))):
+            statistic += 2 * seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))
+    chance = np.array([erfc(x) for x in np.sqrt(np.maximum(statistic, 0) / 2)])
+    level = FALSE_FINDS * np.arange(1, len(held) + 1) / len(held)
+    passed = np.sort(chance)[np.sort(chance) <= level]
+    found = np.zeros(len(judged), bool)
+    found[held] = chance <= passed.max(initial=-1.0)
+    return found
 
 
 def with_labels(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUMENTS) -> DataFrame:
@@ -163,8 +188,10 @@ def quality_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     Labelled documents as a whole must agree. Otherwise a word of a large group of copies, none of them
     labelled, would count against all documents that hold it.
     """
-    everywhere, judged, good = count_features(with_labels(docs, labels))
-    return weaker(log_ratios(good, everywhere), log_ratios(good, judged))
+    counts = count_features(with_labels(docs, labels))
+    everywhere, judged, good = counts[:, :-1]
+    ratios = weaker(log_ratios(good, everywhere), log_ratios(good, judged))
+    return np.where(telling(good, judged, counts[2, -1], counts[1, -1]), ratios, 0.0)
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, k: int | None = None) -> DataFrame:

@@ -139,6 +139,15 @@ def test_quality_on_held_out_documents(spark):
     assert sum((i in kept) != (kinds[i] == "good") for i in held_out) < 15
 
 
+def test_quality_on_few_labels(spark):
+    """Made-up corpus: in 300 documents, an insult that 15 labelled ones hold is enough to drop the others with it."""
+    texts = [f"{words(40)} {'mudface' if i % 10 < 1 else ''} {words(5)}" for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, int(i % 10 < 1)) for i in range(150)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in quality.keep_quality(docs, labels).collect()}
+    assert sum((i in kept) != (i % 10 > 0) for i in range(150, 300)) < 3
+
+
 @pytest.mark.parametrize("values", [[1.0, 2.0, 2.0, 5.0], [3.0] * 4, list(np.random.default_rng(0).normal(size=500))])
 def test_kth_largest(spark, values, monkeypatch):
     monkeypatch.setattr(quality, "SEARCH_ROWS", 3)
