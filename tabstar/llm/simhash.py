@@ -89,9 +89,22 @@ def near_duplicate_groups(docs: DataFrame, max_distance: int = MAX_DISTANCE, wor
 
 
 def drop_near_duplicates(docs: DataFrame, max_distance: int = MAX_DISTANCE, words: int = SHINGLE_WORDS) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group. Rows without a doc_id stay."""
-    groups = near_duplicate_groups(docs.where("doc_id is not null"), max_distance, words)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """Keep one row of each group: the one with the smallest doc_id, or any if none has a doc_id.
+
+    Rows are told apart by doc_id and text. Only those that occur more than once are shuffled with their
+    texts, and one of each is taken.
+    """
+    identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    groups = near_duplicate_groups(docs.select(identity.alias("doc_id"), "text"), max_distance, words)
+    counted = groups.groupBy("doc_id", "component_id").agg(F.count("*").alias("copies"))
+    surplus = materialize(counted.select(F.col("doc_id").alias("identity"), (F.col("doc_id") == F.col("component_id")).alias("first"), "copies").where("not first or copies > 1"))
+    given = F.struct(*[F.col(f"`{c}`").alias(f"given_{i}") for i, c in enumerate(docs.columns)])
+    rows = docs.select(identity.alias("identity"), given.alias("given"))
+    kept = rows.join(surplus, "identity", "left_anti").select("given")
+    repeated = surplus.where("first")
+    if not repeated.isEmpty():
+        kept = kept.union(rows.join(repeated, "identity", "left_semi").groupBy("identity").agg(F.first("given").alias("given")).select("given"))
+    return kept.select(*[F.col(f"given.given_{i}").alias(c) for i, c in enumerate(docs.columns)])
 
 
 def near_duplicate_report(docs: DataFrame) -> DataFrame:

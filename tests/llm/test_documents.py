@@ -167,3 +167,14 @@ def test_stages_keep_the_columns(spark, docs, empty, scratch):
             assert out.count() <= given.count()
     clean = corpus_pipeline.without_repeats(spark, docs, scratch).where(F.col("doc_id") == 4).first()
     assert clean.text == "two words" and clean["a.b"] == 4
+
+
+def test_repeated_rows_survive_once(spark, scratch):
+    """A text given several times, with equal, other or no doc_ids, comes out of the stages whole and once."""
+    named, unnamed, second = (words(80, letters) for letters in ("abcde", "fghij", "klmno"))
+    rows = [(1, named), (1, named), (2, named), (None, named), (None, unnamed), (None, unnamed), (2, second)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, scratch)
+    assert Counter(map(tuple, docs.collect())) == Counter([(1, named), (None, unnamed), (2, second)])
