@@ -37,6 +37,11 @@ APART_WORDS = frozenset(
     " cookies disqus footer form gdpr header login masthead menu modal nav navbar navigation newsletter notice notification popup promo promoted"
     " recommended related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Parts that may hold articles of their own: readers' comments, teasers of other pages, advertisements.
+OTHER_ARTICLES = frozenset("ad ads advert advertisement advertising comment comments disqus promo promoted recommended related replies reply respond sponsor sponsored".split())
+OTHER_ELEMENTS = frozenset("nav footer aside menu dialog".split())
+# Names such as "has-sidebar", "comments-open" and "content-sidebar" tell how a whole page is laid out, not what a part is.
+LAYOUT_WORDS = frozenset("active closed content disabled enabled has hide is layout no not open opened show visible with without".split())
 ARTICLE_WORDS = frozenset("article content entry post story".split())
 # Frequent words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -60,22 +65,31 @@ class Block(NamedTuple):
     heading: bool = False
 
 
-def _place(name: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
-    """Whether an element stands apart from the article, and whether it is (in) the article."""
+def _part_words(names: str) -> set[str]:
+    """The words of those class, id and role names that can tell what a part is."""
+    parts = [set(re.findall("[a-z]+", name)) for name in names.split()]
+    return set().union(*[p for p in parts if len(p) == 1 or not p & LAYOUT_WORDS])
+
+
+def _place(name: str, attributes: str, in_article: bool) -> tuple[bool, bool, bool]:
+    """Whether an element stands apart from the article, whether it is (in) the article, and whether articles inside it are others."""
     found = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attributes)} if attributes else {}
-    words = set(re.split(r"[^a-z]+", " ".join(found.get(k, "") for k in ("class", "id", "role")).lower()))
+    names = " ".join(found.get(k, "") for k in ("class", "id", "role")).lower()
+    words, meant = set(re.split(r"[^a-z]+", names)), _part_words(names)
     hidden = found.get("aria-hidden") == "true" or re.search(r"(?:^|\s)hidden(?:\s|=|$)|display:\s*none", attributes)
     if name in ARTICLE:
         # A reader's comment is often marked as an article inside the article's comment section.
-        return bool(words & {"comment", "comments", "reply"}), True
-    apart = name in APART or name == "header" and not in_article or name not in ("html", "body") and bool(words & APART_WORDS or hidden)
-    return apart, in_article or name in ("div", "section") and not apart and bool(words & ARTICLE_WORDS)
+        beside = bool(meant & {"comment", "comments", "reply"})
+        return beside, True, beside
+    apart = name in APART or name == "header" and not in_article or name not in ("html", "body") and bool(meant & APART_WORDS or hidden)
+    others = name in OTHER_ELEMENTS or apart and bool(meant & OTHER_ARTICLES or hidden)
+    return apart, in_article or name in ("div", "section") and not apart and bool(words & ARTICLE_WORDS), others
 
 
 def blocks(page: str) -> list[Block]:
     """The page's blocks of text in order."""
     found, parts, linked = [], [], 0
-    holders = [("", False, False)]
+    holders = [("", False, False, False)]
     in_link = aside = heading = False
     at, end = 0, len(page)
 
@@ -110,8 +124,11 @@ def blocks(page: str) -> list[Block]:
             if name not in HOLDERS:
                 aside = not ending and bool(tag[3]) and _place(name, tag[3], holders[-1][2])[0]
             elif not ending:
-                apart, article = _place(name, tag[3], holders[-1][2])
-                holders.append((name, holders[-1][1] or apart, article))
+                _, around, in_article, others = holders[-1]
+                apart, article, own = _place(name, tag[3], in_article)
+                # The page's article is read wherever it stands, save in parts that hold other articles.
+                around = around and (others or name not in ARTICLE)
+                holders.append((name, around or apart, article, others or own))
             else:
                 depth = next((i for i in range(len(holders) - 1, 0, -1) if holders[i][0] == name), None)
                 if depth:

@@ -17,6 +17,17 @@ def test_article_without_the_rest():
     assert main_text(None) == main_text("") == main_text("<p") == ""
 
 
+def test_wrappers_do_not_hide_the_article():
+    text = "This is the text of the page and it is here for all of those who want to read it to the end."
+    for wrapper in ('class="content has-sidebar"', 'id="main" class="comments-open"', 'class="sidebar"', 'class="content-sidebar-wrap"'):
+        assert main_text(f"<div {wrapper}><article><p>{text}</p></article></div>") == text
+    assert main_text(f'<div class="content has-sidebar"><p>{text}</p></div>') == text
+    for part in ('div class="post-comments-list"', 'div class="related"', "aside", "footer"):
+        assert main_text(f"<article><p>{text}</p></article><{part}><article><p>Not {text}</p></article></{part.split()[0]}>") == text
+    for name in ("cookie-notice", "site-footer", "share-buttons", "comment-12", "ad-slot", "sidebar-left"):
+        assert main_text(f'<p>{text}</p><div class="{name}"><p>Not {text}</p></div>') == text
+
+
 def test_open_blocks_follow_their_neighbours():
     long = "This is the text of the page and it is here for all of those who want to read it to the end."
     page = f"<div>Menu</div><h2>Title</h2><p>{long}</p><p>Yes.</p><p>{long}</p><div>2020</div><div><a>a</a></div>"
