@@ -5,7 +5,8 @@ share of linked characters, its length and its share of stop words. The second g
 left open the label of its nearest decided neighbours on both sides.
 
 Defined results: null and empty pages give an empty text; repeated rows each give a row; a tag cut
-off at the end of a page is dropped. Blocks are joined by newlines and hold no other white space
+off at the end of a page is dropped; an unread element that never ends loses only its tag, but a script
+or style sheet runs to the end of the page, as in browsers. Blocks are joined by newlines and hold no other white space
 than single spaces.
 """
 
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?a-zA-Z][^>]*(?:>|\Z)", re.S)
 ATTRIBUTE = re.compile(r"([a-zA-Z-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
 
-# Elements whose content is never text of the page.
-UNREAD = frozenset("script style title head noscript template textarea select option button iframe object svg canvas audio video".split())
+# Elements whose content is never text of the page. The head isn't one, since its end tag may be left out:
+# all that can stand in it is unread or has no text.
+UNREAD = frozenset("script style title noscript template textarea select option button iframe object svg canvas audio video".split())
 # Elements that hold no part of the article.
 APART = frozenset("nav footer aside form menu dialog".split())
 ARTICLE = frozenset("article main".split())
@@ -92,6 +94,7 @@ def blocks(page: str) -> list[Block]:
     holders = [("", False, False, False)]
     in_link = aside = heading = False
     at, end = 0, len(page)
+    endless = set()
 
     def close():
         nonlocal parts, linked, aside
@@ -112,8 +115,13 @@ def blocks(page: str) -> list[Block]:
         if not name:
             continue
         if name in UNREAD and not ending:
-            over = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
-            at = over.end() if over else end
+            over = None if name in endless else re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
+            if over:
+                at = over.end()
+            elif name in ("script", "style"):
+                at = end
+            else:
+                endless.add(name)
         elif name == "a":
             in_link = not ending
         elif name == "br":

@@ -28,6 +28,14 @@ def test_wrappers_do_not_hide_the_article():
         assert main_text(f'<p>{text}</p><div class="{name}"><p>Not {text}</p></div>') == text
 
 
+def test_missing_end_tags_do_not_end_the_page():
+    text = "This is the text of the page and it is here for all of those who want to read it to the end."
+    head = '<html><head><meta charset="utf-8"><title>no</title><style>p{}</style><script>var no</script>'
+    for start in (head, f"{head}<body>", f"{head}</head><body>", "<body><button>", "<body><svg>", "<body><option><option>"):
+        assert main_text(f"{start}<p>{text}</p>") == text
+    assert main_text(f"<p>{text}</p><script>var no = 'the text that is not of the page'") == text
+
+
 def test_open_blocks_follow_their_neighbours():
     long = "This is the text of the page and it is here for all of those who want to read it to the end."
     page = f"<div>Menu</div><h2>Title</h2><p>{long}</p><p>Yes.</p><p>{long}</p><div>2020</div><div><a>a</a></div>"
