@@ -1,19 +1,21 @@
 """Exact nearest neighbours of binary codes by multi-index hashing.
 
-A 64-bit code is cut into segments, and every segment indexes all codes. Two codes that differ in at
+A code of one or more 64-bit words is cut into segments, and every segment indexes all codes. Two codes that differ in at
 most ``segments * (radius + 1) - 1`` bits agree on some segment up to ``radius`` bits. So queries look
 up all values within a small radius of their segments, verify the whole distance of what they find,
 and leave the search once their k-th distance is covered in this sense. The rest go on with a
 larger radius.
 
-Defined results: vectors that are null or empty or hold null or NaN components take no part; ties go
-to the smaller id; a query has fewer than k answers only if there are fewer other rows.
+Defined results: vectors that are null or empty or hold null or NaN components take no part; components
+that a shorter vector lacks count as not positive; ties go to the smaller id; a query has fewer than k answers only if there are fewer other rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 from math import log2
+from operator import add
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -22,34 +24,44 @@ from pyspark.sql import functions as F
 from tabstar.llm.nearest import answers, nearest_lists, smallest_ids
 from tabstar.operators.storage import materialize
 
-CODE_BITS = 64
+WORD_BITS = 64
 NEIGHBOURS = 20
 
 
 def sign_codes(vectors: DataFrame, id_col: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """``id`` and a 64-bit ``code``: bit i tells whether component i is positive."""
+    """``id`` and ``code``, an array of 64-bit words: bit i of word w tells whether component 64 w + i is positive."""
     usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x)) & (F.size(vector) > 0)
-    bits = F.transform(F.slice(vector, 1, CODE_BITS), lambda x, i: F.when(x > 0, F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")))
-    code = F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
-    return vectors.where(usable).select(F.col(id_col).alias("id"), code.alias("code"))
+    zero = F.lit(0).cast("long")
 
+    def word(w: Column) -> Column:
+        part = F.slice(vector, w * WORD_BITS + 1, F.lit(WORD_BITS))
+        bits = F.transform(part, lambda x, i: F.when(x > 0, F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(zero))
+        return F.aggregate(bits, zero, lambda a, b: a.bitwiseOR(b))
 
-def segment_edges(rows: int) -> list[tuple[int, int]]:
-    """First bit and width of each segment; about 16 codes share a value of one."""
-    count = round(CODE_BITS / max(8.0, log2(max(rows, 2)) - 4))
-    edges = np.linspace(0, CODE_BITS, count + 1).astype(int).tolist()
-    return [(a, b - a) for a, b in zip(edges, edges[1:])]
+    last = F.floor((F.size(vector) - 1) / WORD_BITS).cast("int")
+    return vectors.where(usable).select(F.col(id_col).alias("id"), F.transform(F.sequence(F.lit(0), last), word).alias("code"))
+
+
+def segment_edges(rows: int, words: int = 1) -> list[tuple[int, int, int]]:
+    """Word, first bit and width of each segment; about 16 codes share a value of one."""
+    count = round(WORD_BITS / max(8.0, log2(max(rows, 2)) - 4))
+    edges = np.linspace(0, WORD_BITS, count + 1).astype(int).tolist()
+    return [(w, a, b - a) for w in range(words) for a, b in zip(edges, edges[1:])]
+
+
+def _word(code: str, w: int) -> Column:
+    return F.coalesce(F.get(code, F.lit(w)), F.lit(0).cast("long"))
 
 
 def _flipped(masks: Column, own: Column, segment: int) -> Column:
     return F.transform(masks, lambda m: F.struct(F.lit(segment).alias("segment"), own.bitwiseXOR(m).alias("value")))
 
 
-def _values(code: Column, edges: list[tuple[int, int]], flips: int) -> Column:
+def _values(code: str, edges: list[tuple[int, int, int]], flips: int) -> Column:
     """Segment number and value for every value within ``flips`` bits of the code's own segments."""
     parts = []
-    for i, (first, width) in enumerate(edges):
-        own = F.shiftrightunsigned(code, first).bitwiseAND(F.lit((1 << width) - 1))
+    for i, (w, first, width) in enumerate(edges):
+        own = F.shiftrightunsigned(_word(code, w), first).bitwiseAND(F.lit((1 << width) - 1))
         masks = [sum(1 << b for b in bits) for n in range(min(flips, width) + 1) for bits in combinations(range(width), n)]
         near = F.split(F.lit(",".join(map(str, masks))), ",").cast("array<long>")
         parts.append(_flipped(near, own, i))
@@ -63,21 +75,23 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) ->
     """
     ids = materialize(smallest_ids(codes, "id", "code", k + 1))
     distinct = ids.groupBy("code").agg(F.count("*").alias("copies"))
-    edges = segment_edges(distinct.count())
-    index = materialize(distinct.select(F.col("code").alias("found"), "copies", F.explode(_values(F.col("code"), edges, 0)).alias("at")).select("found", "copies", "at.*"))
+    size = distinct.agg(F.count("*").alias("rows"), F.max(F.size("code")).alias("words")).first()
+    words = max(size["words"] or 1, queries.agg(F.max(F.size("code"))).first()[0] or 1)
+    edges, all_bits = segment_edges(size["rows"], words), words * WORD_BITS
+    index = materialize(distinct.select(F.col("code").alias("found"), "copies", F.explode(_values("code", edges, 0)).alias("at")).select("found", "copies", "at.*"))
     pending = materialize(queries.select("code").distinct())
-    done, radius, widest = None, 0, max(w for _, w in edges)
+    done, radius, widest = None, 0, max(width for *_, width in edges)
     while not pending.isEmpty():
-        covered = CODE_BITS if radius >= widest else len(edges) * (radius + 1) - 1
-        probes = pending.select("code", F.explode(_values(F.col("code"), edges, radius)).alias("at")).select("code", "at.*")
-        far = F.bit_count(F.col("code").bitwiseXOR(F.col("found")))
+        covered = all_bits if radius >= widest else len(edges) * (radius + 1) - 1
+        probes = pending.select("code", F.explode(_values("code", edges, radius)).alias("at")).select("code", "at.*")
+        far = reduce(add, [F.bit_count(_word("code", w).bitwiseXOR(_word("found", w))) for w in range(words)])
         near = probes.join(index, ["segment", "value"]).withColumn("far", far).where(F.col("far") <= covered).select("code", "found", "far", "copies").distinct()
         near = materialize(near)
-        enough = near.groupBy("code").agg(F.sum("copies").alias("n")).where(F.col("n") > (k if covered < CODE_BITS else 0)).select("code")
+        enough = near.groupBy("code").agg(F.sum("copies").alias("n")).where(F.col("n") > (k if covered < all_bits else 0)).select("code")
         settled = near.join(enough, "code", "left_semi").select("code", "found", "far")
         done = settled if done is None else done.union(settled)
         pending = materialize(pending.join(enough, "code", "left_anti"))
-        if covered == CODE_BITS:
+        if covered == all_bits:
             break
         radius += 1
     if done is None:

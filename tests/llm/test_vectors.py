@@ -54,6 +54,16 @@ def test_codes_are_exact(vectors, spark):
         assert sorted(found[q]) == [(n + 1, far[q][i], i) for n, i in enumerate(others)]
 
 
+def test_codes_hold_every_component(spark):
+    """Vectors of 130 components that differ only after the 64th."""
+    points = np.random.default_rng(2).normal(size=(60, 130))
+    points[:, :64] = 1.0
+    codes = sign_codes(spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>"))
+    found = {(r.query_id, r["rank"]): (r.far, r.id) for r in nearest_codes(codes, codes.where("id < 3").withColumnRenamed("id", "query_id"), k=4).collect()}
+    far = ((points[:3, None] > 0) ^ (points[None] > 0)).sum(2)
+    assert found == {(q, n + 1): pair for q in range(3) for n, pair in enumerate(sorted((far[q][i], i) for i in range(60) if i != q)[:4])}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert nearest_by_product(empty, F.col("vec_id") % 20 == 0).count() == 0
