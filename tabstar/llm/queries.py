@@ -19,12 +19,15 @@ from tabstar.llm.pii import pii_report
 from tabstar.llm.quality import score_documents
 from tabstar.llm.repeats import repeat_report
 from tabstar.llm.simhash import near_duplicate_report
+from tabstar.llm.toxicity import score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+# One document in five is kept out of training, so that its score can be held against its label.
+FOLDS = 5
 # Every twentieth vector asks for its nearest neighbours among all others.
 QUERY_STEP = 20
 
@@ -80,3 +83,10 @@ def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages that occur more than once."""
     return repeat_report(_table(spark, folder, "documents"))
+
+
+def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, and whether its own label was kept out of training."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % FOLDS == 0
+    scored = score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels").where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
