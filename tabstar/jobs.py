@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tabstar.operators.storage import fresh_dir, publish_table, shared_root
 from tabstar.plans import calendar as cal
-from tabstar.plans import checks, exports, fact_store, indicator, locations, names, reports, revisions, withdrawals
+from tabstar.plans import checks, deliveries, exports, fact_store, indicator, locations, names, reports, revisions, withdrawals
 from tabstar.plans import facts
 from tabstar.plans.facts import FACT_KEYS
 from tabstar.plans.refresh import fact_path, refresh_fact
@@ -383,6 +383,14 @@ def refresh_changed_workbooks(spark: SparkSession, folder: str, cutoff=None) ->
     return fact_store.read_fact(spark, fact_path(state))
 
 
+def load_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact after loading all workbooks in the order of their delivery, with keys that never change."""
+    i = TourismInputs.from_folder(spark, folder)
+    state = fresh_dir(spark, "deliveries")
+    deliveries.load_deliveries(i.tourism_cells, i.country_codes, i.source_files, state)
+    return deliveries.delivered_fact(spark, state)
+
+
 def extend_dimension_keys(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
     """Municipalities of workbooks up to ``cutoff`` keep their keys; later names are appended."""
     wh = _wh(spark, folder)

@@ -87,7 +87,7 @@ def keyed_cells(cells: DataFrame, rows_k: DataFrame, cols_k: DataFrame,
         .when(F.col("municipality_id").isNull(), F.lit("unknown_location"))
         .when(F.col("country_id").isNull(), F.lit("unknown_origin"))
     )
-    return v.select("measure", "file_path", "time_id", "municipality_id", "country_id", "value",
+    return v.select("measure", "file_path", "row_no", "col_no", "time_id", "municipality_id", "country_id", "value",
                     reason.alias("reason"))
 
 

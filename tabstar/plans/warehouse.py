@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabstar.operators.registers import lasting_keys
 from tabstar.operators.storage import materialize
 from tabstar.plans import calendar as cal
 from tabstar.plans import facts, indicator, locations, origins, staging
@@ -34,6 +35,17 @@ class Warehouse:
                     optional_indicator: bool = False) -> "Warehouse":
         return cls(TourismInputs.from_folder(spark, folder, optional_indicator), profile)
 
+    def with_lasting_keys(self, root: str) -> "Warehouse":
+        """The same warehouse, with municipality and country keys from registers under ``root``.
+
+        Facts that are stored between runs need these: the usual keys move when a name is added.
+        """
+        lasting = Warehouse(self.inputs, self.profile)
+        lasting.label_cells, lasting.time = self.label_cells, self.time
+        lasting.municipalities = lasting_keys(self.municipalities, "municipality_id", "obcina", root, "municipalities")
+        lasting.countries = lasting_keys(self.countries, "country_id", "drzava", root, "countries", F.lower)
+        return lasting
+
     # -- inputs -------------------------------------------------------------
     @property
     def cells(self) -> DataFrame:

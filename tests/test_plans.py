@@ -20,8 +20,9 @@ def test_fact_plan(spark, data_root):
         # Only the columns the cell path needs are read, and the filters reach the scan.
         assert "sheet_name" not in line.split("ReadSchema")[-1]
         assert "PushedFilters: [" in line and "PushedFilters: []" not in line
-    # Fill-down windows over cells are partitioned by workbook (and block), never global;
-    # global numbering windows appear only over dimension-sized inputs.
+    # The fill-down runs once, before its rows are stored. Its windows over cells are partitioned by workbook
+    # (and block), never global.
+    text = plan_text(wh.data_rows)
     fills = re.findall(r"Window \[last\([^\n]*?windowspecdefinition\(([^)]*)", text)
     assert fills
     for spec in fills:
