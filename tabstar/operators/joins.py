@@ -14,8 +14,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabstar.operators.storage import materialize
+
 # Largest dimension (in rows) that is broadcast to every task.
 BROADCAST_ROWS = 2_000_000
+# Rows of one key above which a full join deals them over several tasks.
+HOT_KEY_ROWS = 100_000
+HOT_KEY_SEED = 17
 
 
 def bounded_broadcast(small: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
@@ -96,12 +101,7 @@ def merge_measures(
     return stacked.groupBy(*keys).agg(*aggs)
 
 
-def merge_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Full outer join where null keys equal each other and repeated keys multiply.
-
-    The relational full join of ``left`` and ``right`` on ``keys`` with
-    ``<=>`` equality; each output key is the coalesced key of the two sides.
-    """
+def _full_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     lk = [f"_l_{k}" for k in keys]
     rk = [f"_r_{k}" for k in keys]
     lft = left.select(*[F.col(k).alias(a) for k, a in zip(keys, lk)], *[c for c in left.columns if c not in keys])
@@ -112,6 +112,51 @@ def merge_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return joined.select(*[F.coalesce(F.col(a), F.col(b)).alias(k) for k, a, b in zip(keys, lk, rk)], *rest)
 
 
+def hot_keys(left: DataFrame, right: DataFrame, keys: list[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Keys with more than ``hot_rows`` rows on a side, and into how many parts each side's rows are dealt.
+
+    A side without rows has no parts. The counts combine before the shuffle, and there can't be more such
+    keys than rows divided by ``hot_rows``.
+    """
+    sides = [df.select(F.struct(*keys).alias("_key"), F.lit(a).alias("_l"), F.lit(b).alias("_r")) for df, a, b in ((left, 1, 0), (right, 0, 1))]
+    counts = sides[0].union(sides[1]).groupBy("_key").agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
+    parts = [F.ceil(F.col(c) / hot_rows).cast("int").alias(c) for c in ("_l", "_r")]
+    return counts.where(F.greatest("_l", "_r") > hot_rows).select("_key", *parts)
+
+
+def merge_null_safe(left: DataFrame, right: DataFrame, keys: list[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Full outer join where null keys equal each other and repeated keys multiply.
+
+    The relational full join of ``left`` and ``right`` on ``keys`` with
+    ``<=>`` equality; each output key is the coalesced key of the two sides.
+
+    A full join can't split a key over tasks, and null keys often hold a large share of the rows. Keys with more
+    than ``hot_rows`` rows on a side are therefore joined apart: each side's rows are dealt into parts, and every
+    part of one side meets every part of the other in a task of its own. Both sides are read twice, so they
+    should be stored or cheap to compute.
+    """
+    hot = materialize(hot_keys(left, right, keys, hot_rows))
+    if hot.isEmpty():
+        return _full_join(left, right, keys)
+    hot = bounded_broadcast(hot)
+    own, other = ([c for c in df.columns if c not in keys] for df in (left, right))
+    left, right = (df.withColumn("_key", F.struct(*keys)) for df in (left, right))
+    rest = _full_join(*(df.join(hot, "_key", "left_anti").drop("_key") for df in (left, right)), keys)
+
+    def dealt(df, mine, theirs, values):
+        # The part is drawn before the row is copied.
+        drawn = df.join(hot, "_key").withColumn(f"{mine}_part", (F.rand(HOT_KEY_SEED) * F.col(mine)).cast("int"))
+        copies = F.explode_outer(F.when(F.col(theirs) > 0, F.sequence(F.lit(0), F.col(theirs) - 1)))
+        return drawn.select("_key", *values, f"{mine}_part", copies.alias(f"{theirs}_part"))
+
+    lft, rgt = dealt(left, "_l", "_r", own), dealt(right, "_r", "_l", other)
+    met = lft.join(rgt, ["_key", "_l_part", "_r_part"])
+    # Keys without rows on the other side have no part of it to meet.
+    alone = lft.where("_r_part is null").unionByName(rgt.where("_l_part is null"), allowMissingColumns=True)
+    found = met.unionByName(alone, allowMissingColumns=True)
+    return rest.unionByName(found.select(*[F.col("_key")[k].alias(k) for k in keys], *own, *other))
+
+
 def first_by(df: DataFrame, keys: list[str], order_by: list[Column], last: bool = False) -> DataFrame:
     """One row per key: the first (or last) in ``order_by`` order.
 

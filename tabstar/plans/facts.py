@@ -22,6 +22,7 @@ from tabstar.functions.classify import measure_of_path
 from tabstar.functions.numbers import parse_count
 from tabstar.functions.periods import MONTH_CODE, period_month, period_year, period_key
 from tabstar.operators.joins import lookup_key, merge_null_safe, bounded_broadcast
+from tabstar.operators.storage import materialize
 from tabstar.plans.staging import value_cells
 from tabstar.profile import DEFAULT_PROFILE, TourismProfile
 
@@ -158,16 +159,24 @@ def observed_fact(keyed: DataFrame, measures=("arrivals", "overnights")):
     return fact, inputs, outputs
 
 
-def load_measures_staging(obs: DataFrame, calendar: DataFrame, locations: DataFrame, origin_dim: DataFrame,
-                          profile: TourismProfile = DEFAULT_PROFILE) -> DataFrame:
-    """One row per value cell with nullable staging keys; national rows and copies are kept."""
-    vals = with_values(obs.where(F.col("measure").isNotNull()))
+def load_measures_staging(cells: DataFrame, rows: DataFrame, columns: DataFrame, calendar: DataFrame, locations: DataFrame,
+                          origin_dim: DataFrame, profile: TourismProfile = DEFAULT_PROFILE) -> DataFrame:
+    """One row per value cell with nullable staging keys; national rows and copies are kept.
+
+    Keys are looked up once per sheet row and column, not once per cell, so the cells need no shuffle.
+    """
     months = calendar.where(F.col("granularnost") == profile.grain_month)
-    keyed = lookup_key(vals, months, [(F.col("period"), "oznaka_casa")], ["dim_cas_sk"])
-    keyed = lookup_key(keyed, locations, [(F.col("location"), "lokacija_naziv")], ["dim_lokacija_sk"])
+    keyed_rows = lookup_key(rows, months, [(F.col("period"), "oznaka_casa")], ["dim_cas_sk"])
+    keyed_rows = lookup_key(keyed_rows, locations, [(F.col("location"), "lokacija_naziv")], ["dim_lokacija_sk"])
     slo = origin_dim.where(F.col("drzava_naziv_sl").isNotNull())
-    keyed = lookup_key(keyed, slo, [(F.col("origin"), "drzava_naziv_sl")], ["dim_drzava_sk"])
-    return keyed.select(
+    columns = columns.withColumn("measure", measure_of_path("file_path", profile)).where(F.col("measure").isNotNull())
+    keyed_columns = lookup_key(columns, slo, [(F.col("origin"), "drzava_naziv_sl")], ["dim_drzava_sk"])
+    keyed = value_cells(cells, profile).join(
+        bounded_broadcast(keyed_columns.select("file_path", "col_no", "measure", "dim_drzava_sk")), ["file_path", "col_no"]
+    ).join(
+        bounded_broadcast(keyed_rows.select("file_path", "row_no", "dim_cas_sk", "dim_lokacija_sk"), ROW_LABELS_BROADCAST_ROWS), ["file_path", "row_no"]
+    )
+    return with_values(keyed).select(
         "measure",
         "file_path",
         "row_no",
@@ -205,9 +214,10 @@ def build_mixed_fact(staging: DataFrame, indicator: DataFrame) -> DataFrame:
     Full outer joins with null keys equal and repeated keys multiplying, each
     output key the coalesced key of the joined sides.
     """
+    staging = materialize(staging.select("measure", *STAGING_KEYS, "value"))
     arr = staging.where(F.col("measure") == "arrivals").select(*STAGING_KEYS, F.col("value").alias("prihodi"))
     ovn = staging.where(F.col("measure") == "overnights").select(*STAGING_KEYS, F.col("value").alias("prenocitve"))
-    both = merge_null_safe(arr, ovn, STAGING_KEYS)
+    both = materialize(merge_null_safe(arr, ovn, STAGING_KEYS))
     pps = indicator.select(*STAGING_KEYS, "pps")
     out = merge_null_safe(both, pps, STAGING_KEYS)
     return out.select(

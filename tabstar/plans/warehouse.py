@@ -163,8 +163,8 @@ class Warehouse:
 
     @cached_property
     def measures_staging(self) -> DataFrame:
-        return facts.load_measures_staging(self.observations, self.calendar, self.locations, self.origins,
-                                           self.profile)
+        return facts.load_measures_staging(self.cells, self.data_rows, self.origin_columns, self.calendar, self.locations,
+                                           self.origins, self.profile)
 
     @cached_property
     def indicator_facts(self) -> DataFrame:

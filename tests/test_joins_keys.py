@@ -6,10 +6,20 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tabstar.operators.joins import merge_measures, merge_null_safe
+from tabstar.operators.joins import hot_keys, merge_measures, merge_null_safe
 from tabstar.operators.keys import dense_keys, distributed_keys, extend_keys
 
 
+def test_hot_keys_are_split_and_rows_stay_the_same(spark):
+    """Half of both sides has null keys; one hot key lies on the left alone and one on the right alone."""
+    left = spark.range(400).selectExpr("if(id % 2 = 0, null, if(id < 100, 7, id)) as k", "id % 3 as m", "id as a")
+    right = spark.range(300).selectExpr("if(id % 2 = 0, null, if(id < 80, 8, id)) as k", "id % 3 as m", "id as b")
+    plain, split = (merge_null_safe(left, right, ["k", "m"], hot_rows=n) for n in (10_000, 10))
+    assert sorted(plain.collect(), key=str) == sorted(split.collect(), key=str)
+    grid = {(r._key.k, r._key.m): (r._l, r._r) for r in hot_keys(left, right, ["k", "m"], 10).collect()}
+    assert grid[None, 0] == (7, 5) and grid[7, 0][1] == 0 and grid[8, 0][0] == 0
+
+
 def test_null_safe_merge_multiplies_like_a_relational_join(spark):
     left = spark.createDataFrame([(None, 1), (None, 2), (None, 3), (10, 4)], "k int, a int")
     right = spark.createDataFrame([(None, 5), (None, 6), (None, 7), (20, 8)], "k int, b int")
