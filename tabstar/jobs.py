@@ -14,9 +14,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabstar.operators.storage import fresh_dir, publish_table, shared_root
+from tabstar.operators.storage import fresh_dir, materialize, publish_table, shared_root
 from tabstar.plans import calendar as cal
-from tabstar.plans import checks, deliveries, exports, fact_store, indicator, locations, names, reports, revisions, withdrawals
+from tabstar.plans import (
+    checks, confidential, deliveries, effects, exports, fact_store, indicator, locations, names, reissues, reports, revisions, series, suggestions, vintages,
+    withdrawals,
+)
 from tabstar.plans import facts
 from tabstar.plans.facts import FACT_KEYS
 from tabstar.plans.refresh import fact_path, refresh_fact
@@ -485,3 +488,44 @@ def check_name_matching(spark: SparkSession, folder: str) -> DataFrame:
     """Names that are recognised only when accents and punctuation are ignored."""
     codes = TourismInputs.from_folder(spark, folder).country_codes
     return reports.check_name_matching(canonical_country_names(spark, folder), codes)
+
+
+def forecast_overnights(spark: SparkSession, folder: str, last_month: int | None = None) -> DataFrame:
+    """Overnight stays of the year after ``last_month`` (by default the last but one year) as forecast and as they came."""
+    return series.forecast_overnights(_wh(spark, folder).fact, last_month)
+
+
+def unusual_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Months whose counts don't fit the municipality's level and season."""
+    return series.unusual_months(_wh(spark, folder).fact)
+
+
+def revision_triangle(spark: SparkSession, folder: str) -> DataFrame:
+    """Every month's totals at each later report date."""
+    return vintages.revision_triangle(count_history(spark, folder))
+
+
+def suggest_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Known names close to every unknown one in headers, corrections and withdrawals."""
+    wh = _wh(spark, folder)
+    return suggestions.suggest_names(wh.inputs.revision_feed, wh.inputs.revision_withdrawals, wh.cells, wh.municipalities, wh.codes)
+
+
+def compare_reissues(spark: SparkSession, folder: str) -> DataFrame:
+    """Workbooks that deliver the same counts again, with the number of counts that changed."""
+    wh = _wh(spark, folder)
+    return reissues.compare_reissues(wh.observations, wh.inputs.source_files)
+
+
+def confidential_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Limits of every confidential count that follow from published totals."""
+    wh = _wh(spark, folder)
+    return confidential.confidential_bounds(wh.cells, wh.label_cells, wh.profile)
+
+
+def purchasing_power_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly guests react to their country's purchasing power, per destination type."""
+    wh = _wh(spark, folder)
+    fact = materialize(wh.fact)
+    panel = reports.purchasing_power_panel(fact, wh.countries, wh.indicator_cells, wh.codes)
+    return effects.purchasing_power_effect(fact, panel, wh.municipalities, wh.regions)

@@ -23,15 +23,12 @@ from tabstar.functions.numbers import parse_count
 from tabstar.functions.periods import MONTH_CODE, period_month, period_year, period_key
 from tabstar.operators.joins import lookup_key, merge_null_safe, bounded_broadcast
 from tabstar.operators.storage import materialize
-from tabstar.plans.staging import value_cells
+from tabstar.plans.staging import ROW_LABELS_BROADCAST_ROWS, value_cells
 from tabstar.profile import DEFAULT_PROFILE, TourismProfile
 
 FACT_KEYS = ["time_id", "country_id", "municipality_id"]
 STAGING_KEYS = ["dim_cas_sk", "dim_lokacija_sk", "dim_drzava_sk"]
 
-# Largest number of keyed sheet rows sent to every task instead of shuffling the value cells.
-ROW_LABELS_BROADCAST_ROWS = 1_000_000
-
 
 def with_values(obs: DataFrame) -> DataFrame:
     """Observations whose cell reads as a whole number, with ``value`` bigint."""

@@ -8,10 +8,10 @@ header row; ``observations`` attaches both to every value cell.
 
 Scale: the fill-down runs on the column A and B cells only (a tiny share of
 the cells, selected in the Parquet scan) and is bounded per block of rows, so
-one very large workbook does not become one very large task. Value cells meet
-their row labels in one shuffle join on ``(file_path, row_no)``, a key with
-many distinct values in every workbook; origin headers, one row per workbook
-column, are broadcast after a size check.
+one very large workbook does not become one very large task. Row labels and
+origin headers are broadcast to the value cells after a size check. Beyond it
+they meet in a shuffle join on ``(file_path, row_no)``, a key with many
+distinct values in every workbook.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ from tabstar.operators.fill import fill_down
 from tabstar.operators.joins import bounded_broadcast
 from tabstar.profile import DEFAULT_PROFILE, TourismProfile
 
+# Largest number of labelled sheet rows sent to every task instead of shuffling the value cells.
+ROW_LABELS_BROADCAST_ROWS = 1_000_000
+
 
 def data_sheet(cells: DataFrame, profile: TourismProfile = DEFAULT_PROFILE) -> DataFrame:
     """Cells of the data sheet of every tourism workbook."""
@@ -111,8 +114,9 @@ def observations(
     profile: TourismProfile = DEFAULT_PROFILE,
     rows: DataFrame | None = None,
     origins: DataFrame | None = None,
+    first_col: int | None = None,
 ) -> DataFrame:
-    """Every origin cell of every data row, with its labels.
+    """Every origin cell of every data row, with its labels. ``origins`` may name other columns from ``first_col`` on.
 
     Output: ``measure, file_path, row_no, col_no, period_raw, period, location,
     origin, header, cell_text``; ``measure`` is the model measure name taken
@@ -121,10 +125,12 @@ def observations(
     p = profile
     rows = rows if rows is not None else data_rows(cells, p)
     origins = origins if origins is not None else origin_columns(cells, p)
-    vals = value_cells(cells, p)
+    vals = value_cells(cells, p, first_col)
     # Origin headers: one row per workbook column; broadcast when the count allows.
     vals = vals.join(bounded_broadcast(origins), ["file_path", "col_no"], "inner")
-    obs = vals.join(rows.select("file_path", "row_no", "period_raw", "period", "location"), ["file_path", "row_no"])
+    # One row per sheet row: broadcast while that stays small, else a shuffle join.
+    labels = bounded_broadcast(rows.select("file_path", "row_no", "period_raw", "period", "location"), ROW_LABELS_BROADCAST_ROWS)
+    obs = vals.join(labels, ["file_path", "row_no"])
     return obs.select(
         measure_of_path("file_path", p).alias("measure"),
         "file_path",
