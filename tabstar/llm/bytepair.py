@@ -1,128 +1,142 @@
-"""Byte-level BPE in column functions: texts to token ids and back.
+"""Byte-level BPE: texts to token ids and back, by the ranks of a public tokenizer's file.
 
-A text is split into words. The most frequent distinct words of the corpus are encoded once, and
-their ids become a literal table; other words are encoded where they stand. Encoding a word folds
-over its bytes: each step merges the neighbouring pieces whose union has the lowest rank, until no
-union is in the vocabulary. Decoding puts the ids' byte strings together.
+A text is split into words. Every distinct word is encoded once per worker: its bytes are folded by ranked merges,
+each step joining the neighbouring pieces whose union has the lowest rank, until no union is in the vocabulary.
+All new words of a batch are folded side by side. Decoding puts the ids' byte strings together.
 
-Bytes are held as strings of one character per byte (ISO-8859-1), so that string functions apply.
-
-Defined results: a null text encodes like an empty one, to no ids; very long words are encoded whole;
-repeated rows each give a row. Letters newer than the Java version's Unicode tables split as marks.
+Defined results: a null text encodes like an empty one, to no ids; very long words are encoded whole; repeated rows
+each give a row.
 """
 
 from __future__ import annotations
 
 import base64
-import json
-from collections.abc import Callable
-from zlib import crc32
+import heapq
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import regex
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# White space as Unicode defines it, since Java's \\s covers ASCII only.
-SPACE = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-SPLIT = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
-    rf"| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
-)
-FREQUENT_WORDS = 1 << 17
-SLOT_BITS = 16
-
-
-def read_ranks(path: str) -> dict[str, int]:
-    """Rank of each token of a ``.tiktoken`` file, keyed by its bytes as characters."""
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token).decode("latin-1"): int(rank) for token, rank in map(bytes.split, lines)}
-
-
-def _bytes(text: Column) -> Column:
-    return F.decode(F.encode(text, "UTF-8"), "ISO-8859-1")
-
-
-def _lookup(values: dict[str, object], kind: str) -> Callable[[Column], Column]:
-    """A literal table, dealt over slots by checksum so that a lookup reads one or two entries."""
-    slots: list[dict] = [{} for _ in range(1 << SLOT_BITS)]
-    for key, value in values.items():
-        slots[crc32(key.encode()) & (len(slots) - 1)][key] = value
-    table = F.from_json(F.lit(json.dumps(slots)), f"array<map<string,{kind}>>")
-    return lambda key: F.get(table, F.crc32(key).bitwiseAND(F.lit(len(slots) - 1)).cast("int"))[key]
-
-
-def _strings(values: list[str]) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), "array<string>")
-
-
-def _with(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
-def _merge_once(pieces: Column, rank: Callable[[Column], Column]) -> Column:
-    """Merge the neighbours of lowest rank, the leftmost of equals."""
-    ranks = F.zip_with(pieces, F.slice(pieces, 2, F.size(pieces)), lambda a, b: rank(F.concat(a, b)))
-
-    def merged(found):
-        at = F.array_position(found, F.array_min(found)).cast("int")
-        union = F.array(F.concat(F.get(pieces, at - 1), F.get(pieces, at)))
-        joined = F.concat(F.slice(pieces, F.lit(1), at - 1), union, F.slice(pieces, at + 2, F.size(pieces)))
-        return F.when(F.array_min(found).isNull(), pieces).otherwise(joined)
-
-    return _with(ranks, merged)
-
-
-def encode_word(word: Column, rank: Callable[[Column], Column]) -> Column:
-    """Ids of one word, given as bytes."""
-    merges = F.sequence(F.lit(1), F.greatest(F.length(word) - 1, F.lit(1)))
-    folded = F.aggregate(merges, F.split(word, ""), lambda pieces, _: _merge_once(pieces, rank), lambda pieces: F.transform(pieces, rank))
-    return _with(rank(word), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(folded))
-
-
-def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(SPLIT), F.lit(0))
-
-
-def frequent_words(docs: DataFrame, rank: Callable[[Column], Column], text: str = "text", most: int = FREQUENT_WORDS) -> dict[str, list[int]]:
-    """Ids of the most frequent distinct words; ``most`` bounds the table."""
-    counts = docs.select(F.explode(_words(text)).alias("word")).groupBy("word").count()
-    chosen = counts.orderBy(F.desc("count"), "word").limit(most).select(_bytes(F.col("word")).alias("word"))
-    return {row["word"]: row["ids"] for row in chosen.select("word", encode_word(F.col("word"), rank).alias("ids")).toLocalIterator()}
-
-
-def encode(docs: DataFrame, ranks: dict[str, int], text: str = "text", into: str = "ids") -> DataFrame:
-    """Add ``into``: the token ids of ``text``."""
-    rank = _lookup(ranks, "int")
-    known = _lookup(frequent_words(docs, rank, text), "array<int>")
-
-    def ids(word):
-        return _with(_bytes(word), lambda w: _with(known(w), lambda k: F.when(k.isNotNull(), k).otherwise(encode_word(w, rank))))
-
-    return docs.withColumn(into, F.flatten(F.transform(_words(text), ids)))
-
-
-def decode(ids: Column, ranks: dict[str, int]) -> Column:
-    """The bytes that token ids stand for."""
-    tokens = [""] * (max(ranks.values(), default=-1) + 1)
-    for token, rank in ranks.items():
-        tokens[rank] = token
-    table = _strings(tokens)
-    return F.encode(F.array_join(F.transform(ids, lambda i: F.get(table, i)), ""), "ISO-8859-1")
-
-
-def packed_ids(ids: Column, count: int) -> Column:
-    """Ids under ``count`` as little-endian unsigned 32-bit integers."""
-    table = _strings([i.to_bytes(4, "little").decode("latin-1") for i in range(count)])
-    return F.encode(F.array_join(F.transform(ids, lambda i: F.get(table, i)), ""), "ISO-8859-1")
+from tabstar.llm.packing import text_groups
+from tabstar.llm.words import MOST_WORDS, SIDE_BY_SIDE, WordEncoder
+
+# White space as Unicode defines it. Python's \s also takes the separators \x1c to \x1f.
+SPACE = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
+SPLIT = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+# Words of more bytes are folded one at a time.
+LONGEST = 64
+
+
+class ByteEncoder(WordEncoder):
+    """Encodes texts by the ranks of a ``.tiktoken`` file, and remembers the words it has met."""
+
+    def __init__(self, path: str):
+        with open(path, "rb") as lines:
+            self.ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.tokens = [b""] * (max(self.ids.values()) + 1)
+        for token, rank in self.ids.items():
+            self.tokens[rank] = token
+        self.inner = self.last = np.array([self.ids[bytes([b])] for b in range(256)], np.int32)
+        # Every way to put a token together from two others.
+        halves = ((self.ids.get(t[:k]), self.ids.get(t[k:]), rank) for t, rank in self.ids.items() for k in range(1, len(t)))
+        self.unions = {(a << 32) | b: rank for a, b, rank in halves if a is not None and b is not None}
+        keys = np.fromiter(self.unions.keys(), np.int64)
+        order = np.argsort(keys)
+        self.keys, self.ranks = keys[order], np.fromiter(self.unions.values(), np.int32)[order]
+        self.merged = np.arange(len(self.tokens), dtype=np.int32)
+        self.known: dict[str, bytes] = {}
+
+    def _fold(self, word: bytes) -> bytes:
+        """Ids of one word of any length. Possible merges wait in a heap, so time hardly grows faster than the word."""
+        ids = self.inner[np.frombuffer(word, np.uint8)].tolist()
+        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
+        heap = []
+
+        def propose(a):
+            b = after[a] if a >= 0 else len(ids)
+            if b < len(ids) and (rank := self.unions.get((ids[a] << 32) | ids[b])) is not None:
+                heapq.heappush(heap, (rank, a, ids[a], b, ids[b]))
+
+        for a in range(len(ids) - 1):
+            propose(a)
+        while heap:
+            rank, a, left, b, right = heapq.heappop(heap)
+            if ids[a] != left or after[a] != b or ids[b] != right:
+                continue  # One of the two has been merged since.
+            ids[a], ids[b], after[a] = rank, -1, after[b]
+            if after[a] < len(ids):
+                before[after[a]] = a
+            propose(a)
+            propose(before[a])
+        return np.array([i for i in ids if i >= 0], "<u4").tobytes()
+
+    def _learn(self, words: list[str]) -> None:
+        coded = sorted(((w.encode(), w) for w in words), key=lambda c: len(c[0]))
+        short = []
+        for raw, word in coded:
+            if raw in self.ids:
+                self.known[word] = self.ids[raw].to_bytes(4, "little")
+            elif len(raw) > LONGEST:
+                self.known[word] = self._fold(raw)
+            else:
+                short.append((raw, word))
+        for at in range(0, len(short), SIDE_BY_SIDE):
+            block = short[at : at + SIDE_BY_SIDE]
+            self.known.update(zip([w for _, w in block], self._merge([raw for raw, _ in block])))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        words = [SPLIT.findall(text) for text in texts]
+        met = {word for found in words for word in found}
+        if len(self.known) + len(met) > MOST_WORDS:
+            self.known.clear()
+        if new := met.difference(self.known):
+            self._learn(list(new))
+        return [b"".join([self.known[w] for w in found]) for found in words]
+
+    def decode(self, ids: bytes) -> bytes:
+        return b"".join([self.tokens[i] for i in np.frombuffer(ids, "<u4").tolist()])
+
+
+@lru_cache(maxsize=1)
+def encoder(path: str) -> ByteEncoder:
+    """The encoder of a worker, which keeps it between tasks."""
+    return ByteEncoder(path)
+
+
+def encode(docs: DataFrame, path: str) -> DataFrame:
+    """``doc_id`` and ``ids``, the text's token ids as little-endian unsigned 32-bit integers.
+
+    ``path`` names the tokenizer's file, readable on every executor.
+    """
+
+    def run(batches):
+        for batch in batches:
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            for a, b in text_groups(texts):
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[a:b], pa.array(encoder(path).encode(texts[a:b]), pa.binary())], ["doc_id", "ids"])
+
+    rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    return rows.mapInArrow(run, rows.select("doc_id").schema.add("ids", "binary"))
+
+
+def decode(encoded: DataFrame, path: str) -> DataFrame:
+    """``doc_id``, ``ids`` and ``decoded``, the bytes that the ids stand for."""
+
+    def run(batches):
+        for batch in batches:
+            decoded = [encoder(path).decode(ids) for ids in batch.column("ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
+
+    rows = encoded.select("doc_id", "ids")
+    return rows.mapInArrow(run, rows.select("*").schema.add("decoded", "binary"))
 
 
 def token_report(docs: DataFrame, path: str) -> DataFrame:
     """Per document: its number of tokens, and digests of its ids and of what they decode to."""
-    ranks = read_ranks(path)
-    encoded = encode(docs.select("doc_id", "text"), ranks).select("doc_id", "ids")
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids(F.col("ids"), max(ranks.values()) + 1), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    return decode(encode(docs, path), path).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )

@@ -150,7 +150,8 @@ def _first_label(block: Block, has_article: bool) -> bool | None:
     if block.apart or has_article and not block.in_article:
         return False
     size = len(block.text)
-    if block.linked > MOST_LINKED * size:
+    # Inside the article, linked headings, references and lists of sources are text like any other.
+    if block.linked > MOST_LINKED * size and not block.in_article:
         return False
     words = block.text.lower().split()
     stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)

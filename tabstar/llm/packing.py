@@ -14,12 +14,13 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabstar.llm.words import WordEncoder
-from tabstar.operators.storage import materialize
+from tabstar.operators.storage import fresh_dir, materialize
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
@@ -28,7 +29,7 @@ RUN_PIECES = 1000
 TEXT_CHARS = 4_000_000
 
 
-def _groups(texts: list[str], most: int = TEXT_CHARS):
+def text_groups(texts: list[str], most: int = TEXT_CHARS):
     """Index ranges of texts of bounded total length."""
     start = held = 0
     for i, text in enumerate(texts):
@@ -38,30 +39,41 @@ def _groups(texts: list[str], most: int = TEXT_CHARS):
             start, held = i + 1, 0
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, end_token: int = END_TOKEN) -> DataFrame:
+PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+
+
+def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, end_token: int = END_TOKEN, with_ids: bool = False) -> DataFrame:
     """Every document's tokens in pieces of at most ``size``: where each starts, its length and checksum.
 
-    ``tokenizer`` is the path of a word-level BPE file, readable on every executor.
+    With ``with_ids`` the token ids themselves follow. ``tokenizer`` is the path of a word-level BPE file, readable on every executor.
     """
     end = end_token.to_bytes(4, "little")
+    schema = f"{PIECE_SCHEMA}, ids array<int>" if with_ids else PIECE_SCHEMA
+    names = [column.split()[0] for column in schema.split(", ")]
 
     def run(batches):
         encoder = None
         for batch in batches:
             encoder = encoder or WordEncoder(tokenizer)
             texts, ids = [t or "" for t in batch.column("text").to_pylist()], batch.column("doc_id").to_pylist()
-            for a, b in _groups(texts):
-                rows = []
+            for a, b in text_groups(texts):
+                rows, pieces = [], []
                 for doc, coded in zip(ids[a:b], encoder.encode(texts[a:b])):
                     coded += end
                     total = len(coded) // 4
                     for start in range(0, total, size):
                         piece = coded[4 * start : 4 * (start + size)]
                         rows.append((doc, start, len(piece) // 4, zlib.crc32(piece), total))
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                        if with_ids:
+                            pieces.append(piece)
+                columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
+                if with_ids:
+                    ends = np.cumsum([0, *columns[2].to_pylist()], dtype=np.int32)
+                    columns.append(pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(pieces), "<i4")))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
+    return rows.mapInArrow(run, schema)
 
 
 def pack_lengths(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[tuple[list[tuple[int, int]], int]]:
@@ -122,10 +134,21 @@ def _ranked(pieces: DataFrame) -> DataFrame:
     return numbered.join(firsts, ["length", "run"]).withColumn("rank", F.col("rank") + F.col("first_rank"))
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, end_token: int = END_TOKEN) -> DataFrame:
-    """One row per piece of a document: its place in the document, and its sequence and offset there."""
+def pack_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, end_token: int = END_TOKEN, with_ids: bool = False) -> DataFrame:
+    """One row per piece of a document: its place in the document, and its sequence and offset there.
+
+    With ``with_ids`` each row also holds the piece's token ids: in the order of their offsets, the pieces of a
+    sequence are what a model trains on.
+    """
     spark = docs.sparkSession
-    pieces = materialize(token_pieces(docs, tokenizer, size, end_token))
+    pieces = token_pieces(docs, tokenizer, size, end_token, with_ids)
+    if with_ids:
+        # As Parquet, ids take half the space of a checkpoint.
+        path = fresh_dir(spark, "token-pieces")
+        pieces.write.parquet(path)
+        pieces = spark.read.parquet(path)
+    else:
+        pieces = materialize(pieces)
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     places = spark.createDataFrame(
         place_table(pack_lengths(counts, size)), "length long, first long, last long, copies long, sequence long, base long"
@@ -138,6 +161,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS,
         .select(
             "doc_id", "start", "length", "ids_crc32", "doc_tokens",
             (F.col("sequence") + F.floor(at / F.col("copies"))).alias("sequence_id"),
-            (F.col("base") + F.pmod(at, F.col("copies")) * F.col("length")).alias("offset"),
+            (F.col("base") + F.pmod(at, F.col("copies")) * F.col("length")).alias("offset"), *(["ids"] if with_ids else []),
         )
     )

@@ -113,16 +113,29 @@ def test_packing_places_every_token_once(docs, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
-def test_byte_pairs_equal_the_library(docs):
+def test_packed_sequences_hold_the_ids(docs):
+    path = tokenizer("word_bpe_49k.json")
+    rows = packing.pack_documents(docs.where("doc_id < 20"), path, size=128, with_ids=True).collect()
+    assert all(len(r.ids) == r.length and packing.zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32 for r in rows)
+    pieces = sorted((r.start, r.ids) for r in rows if r.doc_id == 13)
+    assert sum((ids for _, ids in pieces), []) == [*packing.WordEncoder(path).library.encode(TEXTS[13], add_special_tokens=False).ids, 1]
+
+
+def test_byte_pairs_equal_the_library(spark, docs, empty):
+    """All odd documents, words of many lengths with and without repeats, and separators only Python takes for spaces."""
     path = tokenizer("byte_bpe_multi_50k.tiktoken")
-    ranks = {k.encode("latin-1"): v for k, v in bytepair.read_ranks(path).items()}
     split = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-    library = tiktoken.Encoding("test", pat_str=split, mergeable_ranks=ranks, special_tokens={})
-    short = docs.where("doc_id <> 13")
-    for r in bytepair.token_report(short, path).collect():
-        text = TEXTS[r.doc_id] or "" if r.doc_id < 99 else ""
+    library = tiktoken.Encoding("test", pat_str=split, mergeable_ranks=bytepair.ByteEncoder(path).ids, special_tokens={})
+    more = ["".join(rng.choices("abcdeéßn", k=n)) for n in (30, 63, 64, 65, 66, 300, 5000)] + ["ab" * 3000, "a\x1cb\x1f c\x85d", "e" * 100_000]
+    given = {**dict(enumerate(TEXTS)), 99: None, **dict(enumerate(more, 100))}
+    rows = docs.select("doc_id", "text").union(spark.createDataFrame(list(enumerate(more, 100)), "doc_id long, text string"))
+    found = bytepair.token_report(rows, path).collect()
+    assert len(found) == len(TEXTS) + len(more) + 2
+    for r in found:
+        text = given[r.doc_id] or ""
         ids = np.array(library.encode_ordinary(text), "<u4")
         assert (r.n_tokens, r.ids_sha256, r.decoded_sha256) == (len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(text.encode()).hexdigest())
+    assert bytepair.token_report(empty, path).count() == 0
 
 
 def test_quality_on_held_out_documents(spark):

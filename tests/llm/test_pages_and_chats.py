@@ -28,6 +28,13 @@ def test_wrappers_do_not_hide_the_article():
         assert main_text(f'<p>{text}</p><div class="{name}"><p>Not {text}</p></div>') == text
 
 
+def test_linked_text_of_the_article_stays():
+    text = "This is a sentence of the report that everyone in the office has read."
+    linked = "<p>See <a href='x'>the full annual report of the office</a>.</p><h2><a href='y'>Sources</a></h2>"
+    assert main_text(f"<article><p>{text}</p>{linked}<p>{text}</p></article>") == f"{text}\nSee the full annual report of the office.\nSources\n{text}"
+    assert main_text(f"<div>{linked}</div><article><p>{text}</p></article>") == text
+
+
 def test_missing_end_tags_do_not_end_the_page():
     text = "This is the text of the page and it is here for all of those who want to read it to the end."
     head = '<html><head><meta charset="utf-8"><title>no</title><style>p{}</style><script>var no</script>'
