@@ -39,8 +39,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents' tokens into sequences."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """Pack the documents' tokens into sequences. Each row holds the ids of one piece and its place."""
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [
