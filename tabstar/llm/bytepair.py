@@ -21,24 +21,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabstar.llm.packing import text_groups
-from tabstar.llm.words import MOST_WORDS, SIDE_BY_SIDE, WordEncoder
+from tabstar.llm.words import SIDE_BY_SIDE, WordEncoder
 
 # White space as Unicode defines it. Python's \s also takes the separators \x1c to \x1f.
 SPACE = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 SPLIT = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # Words of more bytes are folded one at a time.
 LONGEST = 64
+# Words a worker remembers, and rows decoded at a time.
+WORDS_KEPT = 200_000
+ROWS_DECODED = 500
+# Characters encoded at a time.
+TEXT_CHARS = 1_000_000
+
+
+@lru_cache(maxsize=1)
+def read_tokens(path: str) -> list[bytes]:
+    """The bytes of each token of a ``.tiktoken`` file, by rank."""
+    with open(path, "rb") as lines:
+        ranks = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
+    return [ranks.get(i, b"") for i in range(max(ranks) + 1)]
 
 
 class ByteEncoder(WordEncoder):
     """Encodes texts by the ranks of a ``.tiktoken`` file, and remembers the words it has met."""
 
     def __init__(self, path: str):
-        with open(path, "rb") as lines:
-            self.ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.tokens = [b""] * (max(self.ids.values()) + 1)
-        for token, rank in self.ids.items():
-            self.tokens[rank] = token
+        tokens = read_tokens(path)
+        self.ids = {token: rank for rank, token in enumerate(tokens) if token}
         self.inner = self.last = np.array([self.ids[bytes([b])] for b in range(256)], np.int32)
         # Every way to put a token together from two others.
         halves = ((self.ids.get(t[:k]), self.ids.get(t[k:]), rank) for t, rank in self.ids.items() for k in range(1, len(t)))
@@ -46,7 +56,7 @@ class ByteEncoder(WordEncoder):
         keys = np.fromiter(self.unions.keys(), np.int64)
         order = np.argsort(keys)
         self.keys, self.ranks = keys[order], np.fromiter(self.unions.values(), np.int32)[order]
-        self.merged = np.arange(len(self.tokens), dtype=np.int32)
+        self.merged = np.arange(len(tokens), dtype=np.int32)
         self.known: dict[str, bytes] = {}
 
     def _fold(self, word: bytes) -> bytes:
@@ -91,15 +101,12 @@ class ByteEncoder(WordEncoder):
         """Ids of each text as little-endian unsigned 32-bit integers."""
         words = [SPLIT.findall(text) for text in texts]
         met = {word for found in words for word in found}
-        if len(self.known) + len(met) > MOST_WORDS:
+        if len(self.known) + len(met) > WORDS_KEPT:
             self.known.clear()
         if new := met.difference(self.known):
             self._learn(list(new))
         return [b"".join([self.known[w] for w in found]) for found in words]
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join([self.tokens[i] for i in np.frombuffer(ids, "<u4").tolist()])
-
 
 @lru_cache(maxsize=1)
 def encoder(path: str) -> ByteEncoder:
@@ -116,7 +123,7 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
     def run(batches):
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            for a, b in text_groups(texts):
+            for a, b in text_groups(texts, TEXT_CHARS):
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id")[a:b], pa.array(encoder(path).encode(texts[a:b]), pa.binary())], ["doc_id", "ids"])
 
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
@@ -127,9 +134,11 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
     """``doc_id``, ``ids`` and ``decoded``, the bytes that the ids stand for."""
 
     def run(batches):
+        tokens = read_tokens(path)
         for batch in batches:
-            decoded = [encoder(path).decode(ids) for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
+            for part in (batch.slice(a, ROWS_DECODED) for a in range(0, len(batch), ROWS_DECODED)):
+                decoded = [b"".join([tokens[i] for i in np.frombuffer(ids, "<u4").tolist()]) for ids in part.column("ids").to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
 
     rows = encoded.select("doc_id", "ids")
     return rows.mapInArrow(run, rows.select("*").schema.add("decoded", "binary"))
