@@ -250,6 +250,7 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
         part = ["year"] if name == "build_fact" else None
         path = publish_table(fact_store.with_year(df) if part else df, root, name, part)
         counts.append((name, spark.read.schema(df.schema).parquet(path).count()))
+        log.info("%s: %d rows", *counts[-1])
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 

@@ -51,6 +51,14 @@ def test_typed_sheet_reads_columns_by_their_own_header(spark):
     assert found["prih", 6]["Češka republika"] is None and found["prih", 6].unread == {"Češka republika": "z"}
 
 
+def test_typed_sheet_keeps_columns_without_or_with_repeated_headers(spark):
+    table = cells(spark)
+    repeated = F.when((F.col("row_no") == 3) & (F.col("col_no") == 8), "2.1 Avstrija").otherwise(F.col("cell_text"))
+    table = table.where("not (row_no = 3 and col_no = 7)").withColumn("cell_text", repeated)
+    found = {(r.file_path[:4], r.row_no): r for r in read_typed_sheet(table).collect()}
+    assert (found["prih", 5]["Avstrija"], found["prih", 5].column_7, found["prih", 5].Avstrija_2) == (30.0, 9.0, 4.0)
+
+
 def test_unfinished_version_is_not_read(spark, scratch):
     publish_table(spark.range(3), scratch, "t")
     # A stop before the end leaves a version without its marker.
