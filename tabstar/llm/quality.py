@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabstar.operators.storage import materialize
 
@@ -157,9 +158,9 @@ def importance(docs: DataFrame, ratios: np.ndarray, sharpness: float = SHARPNESS
             sums = [document_evidence(shared.value, t.as_py()) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sums, pa.float64())], names=[*batch.schema.names, "log_importance"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
+    schema = T.StructType([*docs.schema, T.StructField("log_importance", T.DoubleType())]).toNullable()
     uniform = (F.pmod(F.xxhash64("doc_id", "text", F.lit(NOISE_SEED)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    scored = docs.mapInArrow(run, f"{schema}, log_importance double")
+    scored = docs.mapInArrow(run, schema)
     return scored.withColumn("draw", sharpness * F.col("log_importance") - F.log(-F.log(uniform)))
 
 

@@ -27,6 +27,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabstar.operators.storage import materialize
 
@@ -109,7 +110,7 @@ def _packed(texts: DataFrame) -> DataFrame:
             packed = [None if t is None else squeeze(t.encode()) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(packed, pa.binary()), batch.column("others")], ["row", "packed", "others"])
 
-    return texts.mapInArrow(run, f"row long, packed binary, others {texts.schema['others'].dataType.simpleString()}")
+    return texts.mapInArrow(run, T.StructType().add("row", "long").add("packed", "binary").add("others", texts.schema["others"].dataType).toNullable())
 
 
 def _unpacked(column) -> list[bytes | None]:
@@ -223,7 +224,7 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             texts = [left if left is None else left.decode(errors="ignore") for _, _, left in _cuts(batch)]
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), batch.column("others")], ["text", "others"])
 
-    cut = rows.mapInArrow(run, f"text string, others {rows.schema['others'].dataType.simpleString()}")
+    cut = rows.mapInArrow(run, T.StructType().add("text", "string").add("others", rows.schema["others"].dataType))
     return cut.select(*[F.col("text") if c == "text" else F.col(f"others.c{others.index(c)}").alias(c) for c in docs.columns])
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tabstar.llm import bytepair, packing, pii, quality, repeats, simhash
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, spans string, `a.b` int"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, spans string, `a.b` int, nested struct<`my field`: int, `c.d`: array<string>>"
 rng = random.Random(4)
 
 
@@ -32,8 +32,8 @@ TEXTS = [
 @pytest.fixture(scope="module")
 def docs(spark):
     """Odd rows: nulls in every column, repeated rows, and columns named like the operators' own."""
-    rows = [(i, t, "en", "s", len(t or ""), "r", None, i) for i, t in enumerate(TEXTS)]
-    return spark.createDataFrame([*rows, rows[7], (99, None, None, None, None, None, None, None)], SCHEMA)
+    rows = [(i, t, "en", "s", len(t or ""), "r", None, i, (i, ["x", None])) for i, t in enumerate(TEXTS)]
+    return spark.createDataFrame([*rows, rows[7], (99, *[None] * 8)], SCHEMA)
 
 
 @pytest.fixture(scope="module")
@@ -179,7 +179,7 @@ def test_stages_keep_the_columns(spark, docs, empty, scratch):
             assert out.dtypes == given.dtypes
             assert out.count() <= given.count()
     clean = corpus_pipeline.without_repeats(spark, docs, scratch).where(F.col("doc_id") == 4).first()
-    assert clean.text == "two words" and clean["a.b"] == 4
+    assert clean.text == "two words" and clean["a.b"] == 4 and clean.nested["my field"] == 4
 
 
 def test_repeated_rows_survive_once(spark, scratch):
