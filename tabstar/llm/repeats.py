@@ -11,6 +11,11 @@ suffixes at once would take many times the corpus, so they are sorted one bucket
    above all, without looking at single suffixes.
 3. Only buckets that hold different runs are sorted suffix by suffix. These are the ends of repeats.
 
+A line or passage that very many documents share would gather their runs in one bucket. So each batch of
+texts first settles its own copies and sends on one run per rank, and two ranks per bucket: enough to tell
+other batches that there are more. Buckets with many suffixes are split by the suffixes' hashes, and there
+too each batch sends on one suffix of those that tie.
+
 Suffixes and runs are ordered by 64-bit hashes of their bytes rather than alphabetically: only ties
 matter here. Strings are judged on the text as given, and texts are never joined together.
 
@@ -24,6 +29,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +39,8 @@ from tabstar.operators.storage import materialize
 
 LENGTH = 200
 BLOCK = 32
+# Suffixes of one bucket that a task sorts at once. Larger buckets are split.
+SORTED_AT_ONCE = 1 << 20
 # Odd factors that mix the two halves of a hashed string, one per doubling of its length.
 _FACTORS = [np.uint64((0x9E3779B97F4A7C15 * (2 * i + 1)) % 2**64 | 1) for i in range(1, 12)]
 
@@ -118,79 +126,135 @@ def _unpacked(column) -> list[bytes | None]:
     return [None if p is None else stretch(p) for p in column.to_pylist()]
 
 
+def _standing(bucket: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each run: whether its rank occurs again here, whether it is the rank's first, and whether it is sent on.
+
+    Only the first runs of a bucket's first two ranks are sent on.
+    """
+    order = np.lexsort((rank, bucket))
+    bucket, rank = bucket[order], rank[order]
+    new_bucket = np.diff(bucket, prepend=~bucket[:1]) != 0
+    new_rank = new_bucket | (np.diff(rank, prepend=~rank[:1]) != 0)
+    ranks_before = np.cumsum(new_rank)
+    place = ranks_before - np.maximum.accumulate(np.where(new_bucket, ranks_before, 0))
+    found = np.zeros((3, len(order)), bool)
+    found[:, order] = ~new_rank | ~np.append(new_rank[1:], True), new_rank, new_rank & (place < 2)
+    return found[0], found[1], found[2]
+
+
 def _runs(texts: DataFrame, length: int) -> DataFrame:
-    names = ["row", "bucket", "rank", "first", "count"]
+    names = ["row", "bucket", "rank", "first", "count", "copied", "speaks", "sent"]
 
     def run(batches):
         for batch in batches:
             found = [suffix_runs(_bytes(text), length)[:4] for text in batch.column("text").to_pylist()]
             if found:
                 rows = np.repeat(batch.column("row").to_numpy(), [len(f[0]) for f in found])
-                yield pa.RecordBatch.from_arrays([pa.array(rows), *(pa.array(np.concatenate(c)) for c in zip(*found))], names)
+                bucket, rank, first, count = (np.concatenate(c) for c in zip(*found))
+                columns = [rows, bucket, rank, first, count, *_standing(bucket, rank)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+    return texts.mapInArrow(run, ", ".join(f"`{n}` {'long' if i < 5 else 'boolean'}" for i, n in enumerate(names)))
+
 
-    return texts.mapInArrow(run, ", ".join(f"`{n}` long" for n in names))
+# Suffixes on their way to the others of their bucket: the hashes ``names`` of a run of ``row`` from ``first`` on.
+# In a split bucket, those of one part, each with its own row and place. Or a tie found already, ``first`` to ``end``.
+_SUFFIXES = {"row": pa.int64(), "bucket": pa.int64(), "part": pa.int64(), "first": pa.int64(), "end": pa.int64(), "names": pa.binary(), "rows": pa.binary(), "places": pa.binary()}
+
+
+def _stretches(tied: np.ndarray, row: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last of each stretch of neighbouring suffixes that are all tied."""
+    goes_on = tied[:-1] & tied[1:] & (np.diff(place) == 1) & (np.diff(row) == 0)
+    return np.flatnonzero(tied & ~np.append(False, goes_on)), np.flatnonzero(tied & ~np.append(goes_on, False))
+
+
+def _dealt(runs: list[tuple], length: int):
+    """Rows of ``_SUFFIXES`` for one batch's runs (row, bucket, parts, first, names) in split buckets."""
+    row, bucket, parts, first = (np.repeat(np.array(c), [len(r[4]) for r in runs]) for c in list(zip(*runs))[:4])
+    name = np.concatenate([r[4] for r in runs])
+    place = first + np.concatenate([np.arange(len(r[4])) for r in runs])
+    tied, speaks, _ = _standing(bucket, name.view(np.int64))
+    for start, end in zip(*_stretches(tied, row, place)):
+        yield int(row[start]), int(row[start] ^ place[start]), 0, int(place[start]), int(place[end]) + length, None, None, None
+    part = (name >> np.uint64(20)).astype(np.int64) % parts
+    sent = np.flatnonzero(speaks)
+    sent = sent[np.lexsort((part[sent], bucket[sent]))]
+    for some in np.split(sent, np.flatnonzero((np.diff(bucket[sent]) != 0) | (np.diff(part[sent]) != 0)) + 1):
+        yield None, int(bucket[some[0]]), int(part[some[0]]), None, None, name[some].tobytes(), row[some].tobytes(), place[some].tobytes()
 
 
 def _suffixes(texts: DataFrame, length: int) -> DataFrame:
-    """The names of the suffixes of the runs listed in ``open``, one row per run."""
-    schema = "row long, bucket long, first long, names binary"
+    """The suffixes of the runs listed in ``open``, as rows of ``_SUFFIXES``."""
 
     def run(batches):
         for batch in batches:
-            out = []
+            out, split = [], []
             for row, text, runs in zip(batch.column("row").to_pylist(), _unpacked(batch.column("packed")), batch.column("open").to_pylist()):
                 names = suffix_runs(np.frombuffer(text or b"", np.uint8), length)[4]
-                out += [(row, r["bucket"], r["first"], names[r["first"] : r["first"] + r["count"]].tobytes()) for r in runs]
-            columns = [pa.array([r[i] for r in out], pa.binary() if i == 3 else pa.int64()) for i in range(4)]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "bucket", "first", "names"])
+                for r in runs:
+                    own = names[r["first"] : r["first"] + r["count"]]
+                    if r["parts"] > 1:
+                        split.append((row, r["bucket"], r["parts"], r["first"], own.copy()))
+                    else:
+                        out.append((row, r["bucket"], 0, r["first"], None, own.tobytes(), None, None))
+            if split:
+                out += _dealt(split, length)
+            columns = [pa.array([r[i] for r in out], kind) for i, kind in enumerate(_SUFFIXES.values())]
+            yield pa.RecordBatch.from_arrays(columns, list(_SUFFIXES))
 
-    return texts.mapInArrow(run, schema)
+    return texts.mapInArrow(run, ", ".join(f"`{n}` {'binary' if kind == pa.binary() else 'long'}" for n, kind in _SUFFIXES.items()))
 
 
 def _ties(suffixes: DataFrame, length: int) -> DataFrame:
-    """Sort each bucket's suffixes and return the spans of those that tie with another."""
-
-    def settle(rows, firsts, buckets, names):
-        sizes = np.array([len(n) // 8 for n in names])
-        name = np.frombuffer(b"".join(names), np.uint64)
-        bucket = np.repeat(np.array(buckets), sizes)
-        place = np.repeat(np.array(firsts) - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes) + np.arange(len(name))
-        row = np.repeat(np.array(rows), sizes)
-        order = np.lexsort((name, bucket))
-        same = (np.diff(name[order]) == 0) & (np.diff(bucket[order]) == 0)
-        tied = np.zeros(len(name), bool)
-        tied[order[1:][same]] = tied[order[:-1][same]] = True
-        starts = np.flatnonzero(tied & ~np.concatenate([[False], tied[:-1] & (np.diff(place) == 1) & (np.diff(row) == 0)]))
-        ends = np.flatnonzero(tied & ~np.concatenate([tied[1:] & (np.diff(place) == 1) & (np.diff(row) == 0), [False]]))
+    """Sort each bucket's suffixes, or each part's, and return the spans of those that tie with another."""
+
+    def settle(held):
+        groups = np.cumsum([a[:2] != b[:2] for a, b in zip(held, [held[0], *held])])
+        sizes = [len(h[3]) // 8 for h in held]
+        name = np.frombuffer(b"".join(h[3] for h in held), np.uint64)
+        row = np.concatenate([np.full(n, h[2]) if h[5] is None else np.frombuffer(h[5], np.int64) for n, h in zip(sizes, held)])
+        place = np.concatenate([np.arange(h[4], h[4] + n) if h[5] is None else np.frombuffer(h[6], np.int64) for n, h in zip(sizes, held)])
+        tied, _, _ = _standing(np.repeat(groups, sizes), name.view(np.int64))
+        starts, ends = _stretches(tied, row, place)
         return pa.RecordBatch.from_arrays([pa.array(row[starts]), pa.array(place[starts]), pa.array(place[ends] + length)], ["row", "start", "end"])
 
     def run(batches):
-        held: list[list] = [[], [], [], []]
+        held: list[tuple] = []
         for batch in batches:
-            for kept, name in zip(held, ("row", "first", "bucket", "names")):
-                kept.extend(batch.column(name).to_pylist())
+            known = batch.filter(pc.is_valid(batch.column("end")))
+            yield pa.RecordBatch.from_arrays([known.column(c) for c in ("row", "first", "end")], ["row", "start", "end"])
+            open_ = batch.filter(pc.is_null(batch.column("end")))
+            held += zip(*(open_.column(c).to_pylist() for c in ("bucket", "part", "row", "names", "first", "rows", "places")))
             # The last bucket may go on in the next batch.
-            cut = next((i for i in range(len(held[2]) - 1, 0, -1) if held[2][i] != held[2][i - 1]), 0)
+            cut = next((i for i in range(len(held) - 1, 0, -1) if held[i][:2] != held[i - 1][:2]), 0)
             if cut:
-                yield settle(*(k[:cut] for k in held))
-                held = [k[cut:] for k in held]
-        if held[0]:
-            yield settle(*held)
+                yield settle(held[:cut])
+                held = held[cut:]
+        if held:
+            yield settle(held)
+
+    return suffixes.repartition("bucket", "part").sortWithinPartitions("bucket", "part").mapInArrow(run, "row long, start long, end long")
 
-    return suffixes.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, "row long, start long, end long")
 
+def repeated_spans(texts: DataFrame, length: int = LENGTH, most: int = SORTED_AT_ONCE) -> DataFrame:
+    """``row`` and ``spans``: byte ranges of ``texts(row, text, others)`` covered by repeated strings.
 
-def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``row`` and ``spans``: byte ranges of ``texts(row, text, others)`` covered by repeated strings."""
-    same_rank = Window.partitionBy("bucket", "rank")
-    bucket = Window.partitionBy("bucket")
-    first_of_rank = F.row_number().over(same_rank.orderBy("row", "first")) == 1
-    runs = _runs(texts.select("row", "text"), length).withColumns({"speaks": first_of_rank, "copied": F.count("*").over(same_rank) > 1})
-    runs = runs.withColumn("mixed", F.sum(F.col("speaks").cast("int")).over(bucket) > 1)
+    Buckets of more than ``most`` suffixes are split into parts of about that size.
+    """
+    # Runs that aren't sent on meet no others, so they are spread evenly.
+    runs = _runs(texts.select("row", "text"), length)
+    runs = runs.withColumn("meets", F.when(F.col("sent"), F.col("bucket")).otherwise(F.xxhash64("row", "first"))).repartition("meets")
+    same_rank = Window.partitionBy("meets", "rank")
+    speaks = F.col("speaks") & (F.row_number().over(same_rank.orderBy(F.desc("speaks"), "row", "first")) == 1)
+    runs = runs.withColumns({"copied": F.col("copied") | (F.count("*").over(same_rank) > 1), "speaks": speaks})
+    ranks = F.sum(F.col("speaks").cast("int")).over(Window.partitionBy("meets"))
     # Most buckets hold a single run and end here.
-    runs = materialize(runs.where("copied or (mixed and speaks)").drop("rank"))
+    runs = runs.withColumn("open", F.col("speaks") & (~F.col("sent") | (ranks > 1)))
+    runs = materialize(runs.where("copied or open").select("row", "bucket", "first", "count", "copied", "open"))
     whole = runs.where("copied").select("row", F.col("first").alias("start"), (F.col("first") + F.col("count") - 1 + length).alias("end"))
-    open_ = runs.where("mixed and speaks").groupBy("row").agg(F.collect_set(F.struct("bucket", "first", "count")).alias("open"))
+    crowded = runs.where("open").groupBy("bucket").agg(F.ceil(F.sum("count") / most).alias("parts")).where("parts > 1")
+    each = F.struct("bucket", "first", "count", F.coalesce("parts", F.lit(1)).alias("parts"))
+    open_ = runs.where("open").join(crowded, "bucket", "left").groupBy("row").agg(F.collect_set(each).alias("open"))
     ties = _ties(_suffixes(_packed(texts).join(open_, "row").select("row", "packed", "open"), length), length)
     return whole.union(ties).groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 

@@ -60,6 +60,26 @@ def test_repeats_equal_brute_force(docs, empty):
     assert repeats.repeat_report(empty).count() == 0
 
 
+@pytest.mark.parametrize("most", [1 << 20, 50])
+def test_passages_that_most_documents_share(spark, most):
+    """A line, a passage and whole copies in most texts, over several tasks and batches, with split buckets and without."""
+    line, passage = words(12)[:60], words(70)
+    texts = [(words(30), line, words(40), passage if i % 3 else words(9), words(i % 50)) for i in range(150)]
+    rows = [(i, " ".join(t), None) for i, t in enumerate(texts + texts[:40])]
+    docs = spark.createDataFrame(rows, "row long, text string, others string").repartition(5)
+    encoded = [(row, text.encode()) for row, text, _ in rows]
+    starts = Counter(data[i : i + 200] for _, data in encoded for i in range(len(data) - 199))
+    expected = {}
+    for row, data in encoded:
+        spans = repeats._merged((i, i + 200) for i in range(len(data) - 199) if starts[data[i : i + 200]] > 1)
+        if spans:
+            expected[row] = spans
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
+    found = {r.row: repeats._merged(map(tuple, r.spans)) for r in repeats.repeated_spans(docs, most=most).collect()}
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found == expected
+
+
 def test_simhash_groups_equal_brute_force(docs, empty):
     found = {r.doc_id: (int(r.fingerprint, 16), r.component_id) for r in simhash.near_duplicate_report(docs).collect()}
     group = {d: d for d in found}
