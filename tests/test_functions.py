@@ -100,6 +100,12 @@ def test_parse_count(spark, raw, expected):
     assert one(spark, raw, parse_count) == expected
 
 
+def test_markers_are_known_before_any_cast(spark):
+    """A failed cast costs a hundred times as much as a successful one, and most cells can be markers."""
+    plan = spark.range(1).select(F.col("id").cast("string").alias("x")).select(parse_count("x"))._jdf.queryExecution().analyzed().toString()
+    assert plan.index(" IN (z,-)") < plan.index("try_cast")
+
+
 @pytest.mark.parametrize(
     "raw, expected",
     [("12", "value"), (" z ", "missing"), ("-", "missing"), ("12,5", "rejected"), ("n/a", "rejected")],
