@@ -9,7 +9,7 @@ import numpy as np
 from small_workbooks import cells, codes
 from tabstar.plans import staging
 from tabstar.plans.confidential import confidential_bounds, narrow
-from tabstar.plans.reissues import compare_reissues
+from tabstar.plans.reissues import compare_reissues, repeated_rows
 from tabstar.plans.suggestions import close_names, suggest_names
 from tabstar.sources.tables import CELL_SCHEMA
 
@@ -94,3 +94,16 @@ def test_limits_without_totals_and_with_contradictions(spark):
     table = spark.createDataFrame(book("prihodi/a.xlsx", rows), CELL_SCHEMA)
     found = {tuple(r)[1:] for r in confidential_bounds(table, staging.label_cells(table)).collect()}
     assert found == {(202001, "P", "A", None, None, False), (202002, "P", "A", 0, None, False), (202003, "P", "A", 0, None, False)}
+
+
+def test_reissues_from_repeated_rows_only(spark):
+    """Rows that only one workbook has are counted, not compared, and the result is the same."""
+    old = {("2020M01", "X"): (None, "1", "z"), ("2020M02", "X"): (None, "4", None)}
+    new = {("2020M01", "X"): (None, "1", "-"), ("2020M03", "X"): (None, "4", "4"), ("2020M04", "X"): (None, None, "4")}
+    table = spark.createDataFrame(book("prihodi/old.xlsx", old) + book("prihodi/new.xlsx", new, origins=("A", "B")), CELL_SCHEMA)
+    files = spark.createDataFrame([(f"prihodi/{n}.xlsx", datetime(2024, 1, d)) for d, n in enumerate(("old", "new"), 1)], "file_path string, modified_at timestamp_ntz")
+    rows, columns = staging.data_rows(table), staging.origin_columns(table)
+    repeated, others = repeated_rows(table, rows, columns, files)
+    assert {(r.file_path, r.row_no) for r in repeated.collect()} == {("prihodi/old.xlsx", 5), ("prihodi/new.xlsx", 5)}
+    found = compare_reissues(staging.observations(table, rows=repeated, origins=columns), files, others)
+    assert [tuple(r) for r in found.collect()] == [("prihodi/old.xlsx", "prihodi/new.xlsx", 2, 1, 3, 1)]
