@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from tabstar.functions.classify import is_aggregate, location_level
 from tabstar.functions.text import clean_text
 from tabstar.operators.joins import bounded_broadcast
+from tabstar.operators.keys import dense_keys
 from tabstar.operators.registers import read_register, register_names
-from tabstar.operators.storage import materialize, publish_table, read_published
+from tabstar.operators.storage import materialize, publish_table, read_published, store
 from tabstar.plans import fact_store, facts, origins, staging
 from tabstar.plans.facts import FACT_KEYS
 from tabstar.profile import DEFAULT_PROFILE, TourismProfile
@@ -48,6 +49,26 @@ def country_names(columns: DataFrame, pending: DataFrame, codes: DataFrame, prof
     return named.where(~is_aggregate("name", profile))
 
 
+# Bits that hold a cell's row and column in one number: a workbook has at most 1,048,576 rows and 16,384 columns.
+ROW_BITS, COLUMN_BITS = 24, 15
+
+
+def latest_counts(keyed: DataFrame, books: DataFrame) -> DataFrame:
+    """Per key and measure, the count of the workbook modified last, ties to the greatest path, row and column.
+
+    Workbooks are numbered in that order, so that cells are compared by one number each.
+    """
+    # One row per workbook.
+    aged = materialize(dense_keys(books.select("file_path", "modified_at"), ["modified_at", "file_path"], "age"))
+    place = F.shiftleft(F.shiftleft("age", ROW_BITS) + F.col("row_no"), COLUMN_BITS) + F.col("col_no")
+    placed = keyed.join(bounded_broadcast(aged.select("file_path", "age")), "file_path").withColumn("place", place)
+    best = placed.groupBy(*FACT_KEYS, "measure").agg(F.max_by("value", "place").alias("value"), F.max("place").alias("place"))
+    row, column = F.shiftright("place", COLUMN_BITS).bitwiseAND(2**ROW_BITS - 1), F.col("place").bitwiseAND(2**COLUMN_BITS - 1)
+    found = best.withColumn("age", F.shiftright("place", ROW_BITS + COLUMN_BITS)).join(bounded_broadcast(aged), "age")
+    stamp = F.struct("modified_at", "file_path", row.cast("int").alias("row_no"), column.cast("int").alias("col_no"))
+    return found.select(*FACT_KEYS, "measure", "value", stamp.alias("stamp"))
+
+
 def winners(counts: DataFrame) -> DataFrame:
     """Per key and measure, the count of the workbook modified last."""
     best = counts.groupBy(*FACT_KEYS, "measure").agg(F.max_by(F.struct("value", "stamp"), "stamp").alias("best"))
@@ -79,14 +100,20 @@ def load_deliveries(cells: DataFrame, codes: DataFrame, listing: DataFrame, root
         facts.keyed_rows(rows, months, places.select(F.col("name").alias("obcina"), F.col("key").alias("municipality_id"))),
         facts.keyed_columns(columns, origins.country_lookup(countries.select(F.col("name").alias("drzava"), F.col("key").alias("country_id")), codes), profile),
         profile,
-    ).where("reason is null")
-    stamped = keyed.join(bounded_broadcast(pending), "file_path").withColumn("stamp", F.struct("modified_at", "file_path", "row_no", "col_no"))
-    found = materialize(winners(stamped).select(*[F.col(f.name).cast(f.dataType) for f in spark.createDataFrame([], COUNTS_SCHEMA).schema]))
-
-    years = fact_store.affected_years(found)
-    if years:
-        before = fact_store.read_years(spark, f"{root}/counts", COUNTS_SCHEMA, years)
-        fact_store.replace_years(winners(before.unionByName(found)), f"{root}/counts", years)
+        loadable=True,
+    )
+    found = latest_counts(keyed, pending).select(*[F.col(f.name).cast(f.dataType) for f in spark.createDataFrame([], COUNTS_SCHEMA).schema])
+
+    if fact_store.stored_years(spark, f"{root}/counts"):
+        found = store(found, "delivered_counts")
+        years = fact_store.affected_years(found)
+        if years:
+            before = fact_store.read_years(spark, f"{root}/counts", COUNTS_SCHEMA, years)
+            fact_store.replace_years(winners(before.unionByName(found)), f"{root}/counts", years)
+    else:
+        # Nothing to be merged with.
+        fact_store.replace_years(found, f"{root}/counts")
+        years = fact_store.stored_years(spark, f"{root}/counts")
     publish_table(loaded.join(pending, "file_path", "left_anti").union(pending), root, "loaded")
     log.info("loaded %d workbooks, years %s", count, years)
     return count
