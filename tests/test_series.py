@@ -6,9 +6,10 @@ from datetime import date, datetime
 from statistics import median
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from tabstar.plans.effects import purchasing_power_effect
+from tabstar.plans.effects import _moments, purchasing_power_effect
 from tabstar.plans.series import forecast_overnights, unusual_months
 from tabstar.plans.vintages import revision_triangle
 
@@ -101,3 +102,12 @@ def test_purchasing_power_effect(spark):
     design = [[math.log(pps[r[0] // 100, r[1]]), *((r[2], r[1]) == g for g in groups[0]), *((r[2], r[0]) == g for g in groups[1])] for r in used]
     slope = np.linalg.lstsq(np.array(design, float), np.log([r[3] for r in used]), rcond=None)[0][0]
     assert found == {("arrivals", "MESTNA"): (pytest.approx(slope), len(used)), ("arrivals", "GORSKA"): (None, 1), ("overnights", "GORSKA"): (None, 1)}
+
+
+def test_municipalities_are_cleared_of_their_constants_together():
+    """Both have the same two countries and years; each gives the moments it has alone."""
+    one = pd.DataFrame({"measure": "arrivals", "leto": [2020, 2020, 2021, 2021], "country_id": [1, 2, 1, 2], "pps": [90.0, 110, 100, 105], "value": [5, 9, 8, 7]})
+    places = [one.assign(municipality_id=m, value=one["value"] ** m) for m in (1, 2)]
+    together = _moments(pd.concat(places))
+    assert len(together) == 2
+    pd.testing.assert_frame_equal(together, pd.concat([_moments(p) for p in places], ignore_index=True))
