@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabstar.operators.storage import materialize
+from tabstar.operators.storage import store
 
 MEASURES = ("arrivals", "overnights")
 YEAR_MONTHS = 12
@@ -29,7 +29,7 @@ def forecast_overnights(fact: DataFrame, last_month: int | None = None) -> DataF
     the median over four years of the month's part in the yearly level, drawn towards that of all municipalities,
     the more so the fewer years there are. Medians keep single wrong months from spoiling a forecast. By default ``last_month`` is the month a year before the latest one. Nothing after it is used.
     """
-    monthly = materialize(fact.groupBy("time_id", "municipality_id").agg(F.sum("overnights").alias("value")).withColumn("month", _month_number()))
+    monthly = store(fact.groupBy("time_id", "municipality_id").agg(F.sum("overnights").alias("value")).withColumn("month", _month_number()), "monthly")
     if last_month is None:
         end = monthly.agg(F.max("month")).scalar() - YEAR_MONTHS
     else:
