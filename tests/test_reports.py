@@ -29,6 +29,15 @@ def test_year_before_is_never_older(spark):
     assert (202501, 1, 1, 5, None, None, None, None, None) in found and len(found) == len(ROWS)
 
 
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_year_before_needs_no_sorting(spark):
+    found = plan(reports.year_over_year_change(fact(spark)))
+    assert "Window" not in found and "Sort" not in found
+
+
 def test_leading_markets_share_places(spark):
     found = rows(reports.leading_markets(fact(spark), places=1))
     assert found == {(2022, 1, 1, 1, 10, 1.0), (2023, 1, 2, 1, 12, 12 / 27), (2023, 1, 3, 1, 12, 12 / 27)}
