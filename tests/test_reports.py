@@ -51,6 +51,8 @@ def test_season_continent_and_cube_totals(spark):
     origins = spark.createDataFrame([("Austria", "Evropa"), ("Japan", "Azija"), ("China", "Azija")], "drzava_kanonicna string, regija_izvora string")
     assert (2023, "Zima", "GORSKA", 8, 27) in rows(reports.destination_season_summary(fact(spark), time, places, regions))
     shares = rows(reports.origin_share_by_continent(fact(spark), countries, origins))
+    # A few countries have most rows, so none may gather all of its own in one task.
+    assert "hashpartitioning(country_id" not in plan(reports.origin_share_by_continent(fact(spark), countries, origins).hint("merge"))
     assert shares == {(2022, 1, "Evropa", 4, 1.0), (2023, 1, "Evropa", 0, 0.0), (2023, 1, "Azija", 8, 1.0), (2025, 1, "Evropa", 5, 1.0)}
     cube = reports.summary_cube(fact(spark), time, countries, places, regions).collect()
     levels = {(r.time_level, r.origin_level, r.place_level) for r in cube}
