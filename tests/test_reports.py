@@ -93,3 +93,10 @@ def test_history_of_a_count(spark):
     long = fact(spark).selectExpr("time_id", "country_id", "municipality_id", "stack(2, 'arrivals', arrivals, 'overnights', overnights) as (measure, value)").where("value is not null")
     found = {(m, v, a and a.day, b and b.day) for m, t, c, _, v, a, b in rows(count_history(long, *messages(spark))) if (t, c) in ((202201, 1), (202301, 2))}
     assert found == {("arrivals", 4, None, 1), ("arrivals", 8, 1, 2), ("overnights", 10, None, 2), ("overnights", 9, 3, None), ("arrivals", 6, None, None), ("overnights", 6, None, None)}
+
+
+def test_only_changed_counts_are_put_in_order(spark):
+    long = spark.createDataFrame([("arrivals", 202201, 1, 1, 4), ("arrivals", 202501, 1, 1, 5)], "measure string, time_id long, country_id long, municipality_id long, value long")
+    history = count_history(long, *messages(spark))
+    assert ("arrivals", 202501, 1, 1, 5, None, None) in rows(history)
+    assert "LeftAnti" in plan(history)
