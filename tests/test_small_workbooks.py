@@ -3,6 +3,8 @@
 from pyspark.sql import functions as F
 
 from small_workbooks import INDICATOR_ROWS, cells, codes, indicator
+from tabstar.plans import staging
+from tabstar.plans.reports import leading_markets
 from tabstar.plans.warehouse import Warehouse
 from tabstar.sources.tables import TourismInputs
 
@@ -12,6 +14,16 @@ def warehouse(spark, with_indicator=True):
     return Warehouse(TourismInputs(tourism_cells=cells(spark), indicator_cells=ind, country_codes=codes(spark)))
 
 
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_loaded_cells_are_dealt_out_once_for_all_of_a_municipality(spark, monkeypatch):
+    monkeypatch.setattr(staging, "ROW_LABELS_BROADCAST_ROWS", 0)
+    fact = warehouse(spark).fact
+    assert plan(leading_markets(fact)).count("Exchange hashpartitioning(") == plan(fact).count("Exchange hashpartitioning(")
+
+
 def test_model_fact(spark):
     wh = warehouse(spark)
     countries = {r["drzava"]: r["country_id"] for r in wh.countries.collect()}
