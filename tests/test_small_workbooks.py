@@ -93,3 +93,13 @@ def test_fact_laws(spark):
     sums = {r["measure"]: r["s"] for r in long}
     totals = fact.agg(F.sum("arrivals"), F.sum("overnights")).collect()[0]
     assert (totals[0], totals[1]) == (sums["arrivals"], sums["overnights"])
+
+
+def test_national_rows_are_found_without_gathering_all_others(spark, monkeypatch):
+    monkeypatch.setattr(staging, "ROW_LABELS_BROADCAST_ROWS", 1)
+    wh = warehouse(spark)
+    national = sorted(map(str, wh.observations.where(F.col("location") == wh.profile.national_label).collect()))
+    monkeypatch.setattr(staging, "ROW_LABELS_BROADCAST_ROWS", 2)
+    found = wh.national_observations
+    assert national and sorted(map(str, found.collect())) == national
+    assert "collect_list" not in plan(found)
