@@ -51,8 +51,6 @@ def test_season_continent_and_cube_totals(spark):
     origins = spark.createDataFrame([("Austria", "Evropa"), ("Japan", "Azija"), ("China", "Azija")], "drzava_kanonicna string, regija_izvora string")
     assert (2023, "Zima", "GORSKA", 8, 27) in rows(reports.destination_season_summary(fact(spark), time, places, regions))
     shares = rows(reports.origin_share_by_continent(fact(spark), countries, origins))
-    # A few countries have most rows, so none may gather all of its own in one task.
-    assert "hashpartitioning(country_id" not in plan(reports.origin_share_by_continent(fact(spark), countries, origins).hint("merge"))
     assert shares == {(2022, 1, "Evropa", 4, 1.0), (2023, 1, "Evropa", 0, 0.0), (2023, 1, "Azija", 8, 1.0), (2025, 1, "Evropa", 5, 1.0)}
     cube = reports.summary_cube(fact(spark), time, countries, places, regions).collect()
     levels = {(r.time_level, r.origin_level, r.place_level) for r in cube}
@@ -62,6 +60,18 @@ def test_season_continent_and_cube_totals(spark):
         assert (sum(r.arrivals or 0 for r in own), sum(r.overnights or 0 for r in own)) == (17, 37)
 
 
+def test_no_country_gathers_its_rows_in_one_task(spark):
+    countries = spark.createDataFrame([(1, "Austria")], "country_id long, drzava string")
+    origins = spark.createDataFrame([("Austria", "Evropa")], "drzava_kanonicna string, regija_izvora string")
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        assert "hashpartitioning(country_id" not in plan(reports.origin_share_by_continent(fact(spark), countries, origins))
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_copies_point_to_the_earliest_file(spark):
     day = partial(datetime, 2024, 1)
     files = spark.createDataFrame([("b", 1, day(2)), ("a", 1, day(2)), ("c", 1, day(3)), ("d", 1, day(1)), ("e", 1, day(1))], "file_path string, length long, modified_at timestamp_ntz")

@@ -20,6 +20,7 @@ def plan(df):
 
 def test_loaded_cells_are_dealt_out_once_for_all_of_a_municipality(spark, monkeypatch):
     monkeypatch.setattr(staging, "ROW_LABELS_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(staging, "ROWS_PER_TASK", 1)
     fact = warehouse(spark).fact
     assert plan(leading_markets(fact)).count("Exchange hashpartitioning(") == plan(fact).count("Exchange hashpartitioning(")
 
